@@ -113,6 +113,7 @@ def parse_timestamp(raw: Column) -> Column:
     return F.when(~is_missing_time(raw), parsed)
 
 
+
 def with_timestamp(df, raw: str, out: str):
     """Add column `out`, the parsed timestamp of text column `raw`.
 
