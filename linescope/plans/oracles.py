@@ -46,8 +46,9 @@ keyed AS (
   SELECT lower(regexp_replace(compound, '^\s+|\s+$', '', 'g')) AS compound_key, position, target_rpm
   FROM loaded WHERE valid AND compound IS NOT NULL
 )
-SELECT compound_key, arg_max(position, position) AS position, arg_max(target_rpm, position) AS target_rpm
-FROM keyed GROUP BY compound_key
+SELECT compound_key, position, target_rpm
+FROM (SELECT *, row_number() OVER (PARTITION BY compound_key ORDER BY position DESC) AS rn FROM keyed) k
+WHERE rn = 1
 """
 
 ORACLE_SQL = {
