@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linescope.functions import labels
 from linescope.functions.text import compound_key
+from linescope.session import broadcast_if, row_bound
 
 REPORT_ORDER = ("int_diameter", "machine", "dominant_rpm", "file_id", "zone_id")
 DISPLAY_COLUMNS = (
@@ -185,7 +186,8 @@ def compound_target_attainment(zones: DataFrame, targets: DataFrame) -> DataFram
         F.count_if(~has).alias("no_target"),
     )
     t = targets.select("compound_key", "target_rpm")
-    return per_key.join(F.broadcast(t), "compound_key", "left").select(
+    t = broadcast_if(t, row_bound(t))
+    return per_key.join(t, "compound_key", "left").select(
         "compound_key", "target_rpm", "zones", "below", "at", "above", "no_target"
     )
 

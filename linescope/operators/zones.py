@@ -387,7 +387,13 @@ def reading_gaps(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> Da
     measures = zone_measures(st).filter(has_running(params)).select(
         *keys, "dominant_rpm", "dominant_speed"
     )
-    run = rows.filter(F.col("running")).join(measures, keys)
+    # Dominant values reach the readings through the per-run table, keyed by
+    # (file_id, chunk, lzone) like the readings themselves, so a zone of any size is
+    # spread over its chunks rather than joined in one task.
+    per_run = st.groups.select(*keys, "chunk", "lzone").join(measures, keys)
+    run = rows.filter(F.col("running")).join(
+        per_run.drop("zone_id"), ["file_id", "chunk", "lzone"]
+    )
     run_prev = st.run_chunks.select(*keys, "chunk", F.col("prev_tmax").alias("run_prev"))
     rpm_prev = st.rpm_chunks.select(*keys, F.col("rk").alias("int_rpm"), "chunk", F.col("prev_tmax").alias("rpm_prev"))
     spd_prev = st.speed_chunks.select(

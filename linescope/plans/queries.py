@@ -21,7 +21,7 @@ from linescope.operators import targets as target_ops
 from linescope.operators import zones as zone_ops
 from linescope.plans.pipeline import LinePipeline
 from linescope.sources import export, tables, target_store
-from linescope.session import fresh_folder
+from linescope.session import broadcast_if, fresh_folder, row_bound
 
 # Report parameters used by the filter queries below.
 EXAMPLE_DATE_FROM = "2023-07-01"
@@ -56,7 +56,8 @@ def _scan_logs(spark: SparkSession, folder: str, exts: tuple[str, ...], with_she
     cols = ["file_id", F.transform("header", strip_ws).alias("header")]
     if with_sheet:
         cols.insert(1, "sheet")
-    rows = tables.log_rows(spark, folder).join(F.broadcast(members.select(*cols)), "file_id")
+    small = row_bound(tables.log_files(spark, folder))
+    rows = tables.log_rows(spark, folder).join(broadcast_if(members.select(*cols), small), "file_id")
     out = ["file_id", "row_no", *(["sheet"] if with_sheet else []), F.size("cells").alias("n_cells"), "header", "cells"]
     return rows.select(*out)
 
@@ -240,8 +241,8 @@ def zone_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_files(spark: SparkSession, folder: str) -> DataFrame:
     p = _p(spark, folder)
-    m = p.ingest.members.select("file_id", "archive", "ext")
-    return p.zone_table.join(F.broadcast(m), "file_id").select(
+    m = broadcast_if(p.ingest.members.select("file_id", "archive", "ext"), p.ingest.small_members)
+    return p.zone_table.join(m, "file_id").select(
         "file_id", "zone_id", "archive", "ext", "machine", "zone_start", "zone_end"
     )
 
