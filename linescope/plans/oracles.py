@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+"""Independent SQL (DuckDB dialect) for queries whose result SQL can state exactly.
 
 Each statement reads the landed tables as views named after them and returns the same
 rows as the query of the same name. They serve as independent checks of the Spark

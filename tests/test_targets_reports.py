@@ -1,4 +1,4 @@
-"""Targets, reports, exports and the reference SQL checks."""
+"""Targets, reports, exports and the independent SQL checks."""
 
 import datetime as dt
 import os
@@ -120,7 +120,7 @@ def test_export_round_trip(spark):
 
 
 @pytest.mark.parametrize("name", sorted(oracles.ORACLE_SQL))
-def test_reference_sql(spark, sf001, name):
+def test_independent_sql(spark, sf001, name):
     con = duckdb.connect()
     for t in ("log_files", "log_rows", "target_master", "target_cells", "target_edits"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
