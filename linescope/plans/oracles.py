@@ -51,9 +51,38 @@ FROM (SELECT *, row_number() OVER (PARTITION BY compound_key ORDER BY position D
 WHERE rn = 1
 """
 
+# Machine of each log member: last ` - ` piece of the base name, extensions removed, stripped.
+MACHINE_NAME_SQL = r"""
+SELECT file_id,
+       regexp_replace(replace(replace(replace(string_split(file_name, ' - ')[-1], '.csv', ''), '.xlsx', ''), '.xls', ''),
+                      '^\s+|\s+$', '', 'g') AS machine
+FROM (""" + SCAN_ZIP_MEMBERS_SQL + r""") m
+"""
+
+# Each grid save without incomplete, NaN or negative rows, names stripped, renumbered.
+CLEAN_EDITED_TARGETS_SQL = r"""
+SELECT edit_id,
+       CAST(row_number() OVER (PARTITION BY edit_id ORDER BY position) - 1 AS BIGINT) AS new_position,
+       regexp_replace(compound, '^\s+|\s+$', '', 'g') AS compound,
+       target_rpm
+FROM target_edits
+WHERE compound IS NOT NULL AND target_rpm IS NOT NULL AND NOT isnan(target_rpm) AND target_rpm >= 0
+"""
+
+# The master left by the last save in order of time, then edit id.
+SAVE_EDITED_TARGETS_SQL = r"""
+WITH cleaned AS (""" + CLEAN_EDITED_TARGETS_SQL + r"""),
+last_save AS (SELECT edit_id FROM target_edits ORDER BY saved_at DESC, edit_id DESC LIMIT 1)
+SELECT new_position AS position, compound, target_rpm
+FROM cleaned WHERE edit_id = (SELECT edit_id FROM last_save)
+"""
+
 ORACLE_SQL = {
     "file_name_parts": FILE_NAME_PARTS_SQL,
     "scan_zip_members": SCAN_ZIP_MEMBERS_SQL,
     "load_targets": LOAD_TARGETS_SQL,
     "dedupe_targets": DEDUPE_TARGETS_SQL,
+    "machine_name": MACHINE_NAME_SQL,
+    "clean_edited_targets": CLEAN_EDITED_TARGETS_SQL,
+    "save_edited_targets": SAVE_EDITED_TARGETS_SQL,
 }
