@@ -1,14 +1,15 @@
 """Batch jobs that write tables: the upload run, the readings store and target saves.
 
 Every job writes through Spark's commit protocol, so a lost executor only retries its
-tasks, and a rerun of a job replaces its own output rather than adding to it.
+tasks. Run outputs go to new folders and are never removed; the readings store merges
+by replacing only the partitions of the files in a batch, which it wrote itself.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linescope.operators import clean, ingest, reports, targets
@@ -64,16 +65,17 @@ def run_upload(
     """The whole run: archives in, zones against the stored targets, reports out.
 
     Writes under `out`: `file_audit`, `ingest_summary`, `zone_table` (parquet) and the
-    two CSV exports `comparison_csv` and `below_target_csv`. Rejected files never stop
-    the run. In strict mode a malformed timestamp stops it before anything is written.
+    two CSV exports `comparison_csv` and `below_target_csv`. `out` must be a new folder:
+    a run never removes earlier output. Rejected files never stop the run. In strict
+    mode a malformed timestamp stops it before anything is written.
     """
     p = LinePipeline(spark, folder, params=params, target_master=target_master)
     if strict:
         check_strict(p)
     audit_path, summary_path, zones_path = f"{out}/file_audit", f"{out}/ingest_summary", f"{out}/zone_table"
-    ingest.file_audit(p.verdicts).write.mode("overwrite").parquet(audit_path)
-    ingest.ingest_summary(p.verdicts).write.mode("overwrite").parquet(summary_path)
-    p.zone_table.write.mode("overwrite").parquet(zones_path)
+    ingest.file_audit(p.verdicts).write.mode("errorifexists").parquet(audit_path)
+    ingest.ingest_summary(p.verdicts).write.mode("errorifexists").parquet(summary_path)
+    p.zone_table.write.mode("errorifexists").parquet(zones_path)
     zones = spark.read.parquet(zones_path)
     comparison = reports.comparison_report(zones, date_from, date_to, machines)
     below = reports.below_target_report(zones, date_from, date_to, machines)
@@ -92,13 +94,13 @@ def run_upload(
 def run_ingest(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Land the conformed raw lines of accepted members and the file audit.
 
-    `raw_lines` is partitioned by machine; a rerun over the same archives overwrites
-    both tables with the same content.
+    `raw_lines` is partitioned by machine. `out` must be a new folder; a rerun into a new
+    folder over the same archives gives the same rows and audit.
     """
     p = LinePipeline(spark, folder)
     lines = ingest.conformed_lines(p.ingest, p.verdicts)
-    lines.write.mode("overwrite").partitionBy("machine").parquet(f"{out}/raw_lines")
-    ingest.file_audit(p.verdicts).write.mode("overwrite").parquet(f"{out}/file_audit")
+    lines.write.mode("errorifexists").partitionBy("machine").parquet(f"{out}/raw_lines")
+    ingest.file_audit(p.verdicts).write.mode("errorifexists").parquet(f"{out}/file_audit")
     return spark.read.parquet(f"{out}/raw_lines"), spark.read.parquet(f"{out}/file_audit")
 
 

@@ -60,14 +60,14 @@ def write_report_csv(report: DataFrame, path: str) -> None:
 
     The header is written as the first record (position 0) of a range-sorted write,
     so the part files are in report order, the work stays spread over tasks, and an
-    empty report still yields its header line.
+    empty report still yields its header line. `path` must not exist yet.
     """
     options = {**CSV_OPTIONS, "header": "false"}
     (
         export_frame(report)
         .orderBy("position")
         .drop("position")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .options(**options)
         .csv(path)
     )
