@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from linescope.session import fresh_folder
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once under `spark.checkpoint.dir` and return it read back.
+
+    Later steps read the written rows, so a lost executor repeats only its own tasks and
+    no step computes the rows a second time.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
