@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linescope.llm import exact, mixing, pieces, quality, simhash
+from linescope.llm import chunks, exact, main_text, mixing, neighbours, pieces, quality, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +85,19 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     coded = pieces.decode_pieces(encoded(_table(spark, folder, "documents")), piece_model())
     ids = F.translate(F.col("ids").cast("string"), "[] ", "")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a digest of the rest."""
+    kept = chunks.without_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), "vec_id % 20 = 0", count=20)
