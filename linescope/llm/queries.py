@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linescope.llm import chunks, exact, main_text, mixing, neighbours, personal_data, pieces, quality, simhash
+from linescope.llm import chunks, exact, main_text, mixing, neighbours, personal_data, pieces, quality, simhash, suffixes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,6 +87,12 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document consists of 50-byte strings of earlier ones, and a digest of the rest."""
+    kept = suffixes.without_repeated_strings(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats passages of earlier ones, and a digest of the rest."""
     kept = chunks.without_repeated_passages(_table(spark, folder, "documents"))
