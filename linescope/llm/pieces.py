@@ -21,7 +21,9 @@ NO_PAIR = np.iinfo(np.int32).max
 #: Symbols of the longest word that takes part in the rounds; a longer one is merged by itself.
 ROUND_SYMBOLS = 256
 #: Distinct words remembered between blocks of one task.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 200_000
+#: Rows decoded at once.
+DECODE_ROWS = 512
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
@@ -47,7 +49,7 @@ class PieceModel:
         self.byte_ids = np.zeros(256, dtype=np.int32)
         for i in filter(lib.is_byte, range(self.size)):
             self.byte_ids[self.raw[i][0]] = i
-        self.silent = set(filter(lib.is_control, range(self.size)))
+        self.silent = np.array([lib.is_control(i) for i in range(self.size)])
         self.spaced = {i for p, i in plain.items() if p[0] == SPACE}
         self.symbols = np.arange(0x110000, dtype=np.int32) + self.size
         for p, i in plain.items():
@@ -162,10 +164,11 @@ class PieceModel:
 
     def decoded(self, ids: np.ndarray) -> str:
         """The text of `ids`; the space that encoding puts first is taken off again."""
-        text = b"".join([self.raw[i] for i in ids.tolist()])
-        if next((i for i in ids.tolist() if i not in self.silent), None) in self.spaced:
-            text = text[1:]
-        return text.decode("utf-8", "replace-each-byte")
+        # Marks without text keep the bytes on their two sides from forming a character.
+        parts = np.split(ids, np.flatnonzero(self.silent[ids]))
+        text = "".join([b"".join([self.raw[i] for i in part.tolist()]).decode("utf-8", "replace-each-byte") for part in parts])
+        first = ids[~self.silent[ids]][:1]
+        return text[1:] if len(first) and int(first[0]) in self.spaced else text
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -236,9 +239,9 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = PieceModel(model)
         for batch in batches:
-            lists = batch.column("ids")
-            texts = [tables.decoded(np.asarray(x.values) if x.is_valid else np.empty(0, np.int32)) for x in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            for part in (batch.slice(i, DECODE_ROWS) for i in range(0, batch.num_rows, DECODE_ROWS)):
+                texts = [tables.decoded(np.asarray(x.values) if x.is_valid else np.empty(0, np.int32)) for x in part.column("ids")]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{schema}, decoded string")

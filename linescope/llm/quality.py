@@ -98,8 +98,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, params: QualityParams) ->
     steps = np.full(SLOTS + 1, 1e-8)
     order = np.random.default_rng(5)
     balance = np.where(good > 0, 0.5 / good.mean(), 0.5 / (1 - good.mean()))
+    turns = len(good) // max(16, len(good) // 100) + 1
     for _ in range(params.epochs):
-        for rows in np.array_split(order.permutation(len(good)), len(good) // 256 + 1):
+        for rows in np.array_split(order.permutation(len(good)), turns):
             sizes = offsets[rows + 1] - offsets[rows]
             ends = np.cumsum(sizes)
             slots = flat[np.repeat(offsets[rows] - (ends - sizes), sizes) + np.arange(ends[-1])]
