@@ -37,7 +37,7 @@ class QualityParams:
     #: A word counts if at least so many of them have it.
     least_documents: int = 5
     epochs: int = 20
-    ridge: float = 1e-6
+    ridge: float = 1e-5
     #: Documents of at least this posterior probability are kept.
     threshold: float = 0.5
 
@@ -97,7 +97,6 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, params: QualityParams) ->
     common[WORD_SLOTS:] = True
     steps = np.full(SLOTS + 1, 1e-8)
     order = np.random.default_rng(5)
-    balance = np.where(good > 0, 0.5 / good.mean(), 0.5 / (1 - good.mean()))
     turns = len(good) // max(16, len(good) // 100) + 1
     for _ in range(params.epochs):
         for rows in np.array_split(order.permutation(len(good)), turns):
@@ -107,7 +106,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, params: QualityParams) ->
             used = common[slots]
             slots, row = slots[used], np.repeat(np.arange(len(rows)), sizes)[used]
             score = np.bincount(row, weights[slots], minlength=len(rows)) + weights[-1]
-            error = (1 / (1 + np.exp(-score)) - good[rows]) * balance[rows]
+            error = 1 / (1 + np.exp(-score)) - good[rows]
             slope = np.append(np.bincount(slots, error[row], minlength=SLOTS), error.sum()) / len(rows) + params.ridge * weights
             steps += slope**2
             weights -= 0.2 * slope / np.sqrt(steps)
