@@ -15,14 +15,9 @@ from pyspark.sql import functions as F
 
 from linescope.functions import labels
 from linescope.functions.text import compound_key
-from linescope.session import broadcast_if, row_bound
+from linescope.session import broadcast_if, row_bound, stored
 
 REPORT_ORDER = ("int_diameter", "machine", "dominant_rpm", "file_id", "zone_id")
-DISPLAY_COLUMNS = (
-    "machine", "operator", "compound", "diameter", "diameter_duration", "rpm",
-    "target_screw_rpm", "rpm_duration", "speed", "speed_duration", "thickness",
-    "start_date_time", "end_date_time", "duration_hours_minutes", "duration_minutes",
-)
 # The five duration columns of the report and the window behind each.
 DURATION_MEASURES = (
     ("diameter_duration", "zone_start", "zone_end"),
@@ -39,9 +34,11 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "position")
     A range-partitioned sort spreads the rows over tasks; each row's index within its
     sorted partition comes from `monotonically_increasing_id`, and partition offsets
     are a running sum over the per-partition counts, a table with one row per task.
-    No step gathers the rows into one task.
+    No step gathers the rows into one task. The sorted rows are written once and both the
+    counts and the positions come from that copy: a second sort could cut its partitions
+    elsewhere.
     """
-    ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ids = stored(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "sorted-rows")
     ids = ids.withColumn("_part", F.shiftright("_id", 33)).withColumn(
         "_idx", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
     )
@@ -58,9 +55,10 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "position")
     )
 
 
-def report_columns(zones: DataFrame) -> DataFrame:
-    """The fifteen display columns of every zone, after `file_id` and `zone_id`."""
+def report_columns(zones: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The fifteen display columns of every zone, after the columns in `keep`, `file_id` and `zone_id`."""
     return zones.select(
+        *keep,
         "file_id", "zone_id", "machine", "operator", "compound",
         F.col("int_diameter").alias("diameter"),
         labels.row_count_label(F.col("running_rows")).alias("diameter_duration"),
@@ -128,11 +126,7 @@ def selected_zones(zones: DataFrame, date_from=None, date_to=None, machines=None
 
 def comparison_report(zones: DataFrame, date_from=None, date_to=None, machines=None) -> DataFrame:
     """Zones in range, ordered by diameter, machine and RPM, with the display columns."""
-    kept = with_positions(selected_zones(zones, date_from, date_to, machines), REPORT_ORDER)
-    shown = report_columns(kept.select("position", *zones.columns)).join(
-        kept.select("file_id", "zone_id", "position"), ["file_id", "zone_id"]
-    )
-    return shown.select("position", "file_id", "zone_id", *DISPLAY_COLUMNS)
+    return report_columns(with_positions(selected_zones(zones, date_from, date_to, machines), REPORT_ORDER), ["position"])
 
 
 def is_below_target() -> Column:
@@ -142,17 +136,12 @@ def is_below_target() -> Column:
 def below_target_report(zones: DataFrame, date_from=None, date_to=None, machines=None) -> DataFrame:
     """Rows of the comparison report whose dominant whole RPM is strictly below target."""
     kept = selected_zones(zones, date_from, date_to, machines).filter(is_below_target())
-    ranked = with_positions(kept, REPORT_ORDER)
-    shown = report_columns(ranked).join(ranked.select("file_id", "zone_id", "position"), ["file_id", "zone_id"])
-    return shown.select("position", "file_id", "zone_id", *DISPLAY_COLUMNS)
+    return report_columns(with_positions(kept, REPORT_ORDER), ["position"])
 
 
 def duration_windows(zones: DataFrame) -> DataFrame:
     """Five rows per zone: each duration column's text and the time window behind it."""
-    shown = report_columns(zones).join(
-        zones.select("file_id", "zone_id", "zone_start", "zone_end", "rpm_start", "rpm_end", "speed_start", "speed_end"),
-        ["file_id", "zone_id"],
-    )
+    shown = report_columns(zones, ["zone_start", "zone_end", "rpm_start", "rpm_end", "speed_start", "speed_end"])
     entries = F.array(
         *[
             F.struct(

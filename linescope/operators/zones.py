@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linescope.functions.timestamps import micros
-from linescope.session import reliable_checkpoint
+from linescope.session import reliable_checkpoint, stored
 
 ATTRIBUTES = ("int_diameter", "operator", "compound", "thickness")
 FLAG_NAMES = ("dia_changed", "op_changed", "cmp_changed", "thk_changed")
@@ -158,21 +158,51 @@ def run_groups(scan: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> DataFram
             )
         ).alias("cells"),
     )
-    wf = Window.partitionBy("file_id").orderBy("chunk", "lzone")
-    prev = {a: F.lag(a).over(wf) for a in ATTRIBUTES}
-    edge_flags = [
-        (F.lag("lzone").over(wf).isNull() | _differs(F.col(a), prev[a])).alias(f"e_{f}")
-        for a, f in zip(ATTRIBUTES, FLAG_NAMES)
-    ]
-    g = groups.select("*", *edge_flags)
-    edge_changed = F.col("e_dia_changed") | F.col("e_op_changed") | F.col("e_cmp_changed") | F.col("e_thk_changed")
-    new_zone = (F.col("lzone") > 0) | edge_changed
-    g = g.withColumn("new_zone", new_zone).withColumn(
-        "zone_id",
-        F.sum(F.col("new_zone").cast("long")).over(wf.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    by_chunk = Window.partitionBy("file_id").orderBy("chunk").rangeBetween(Window.unboundedPreceding, -1)
-    return g.withColumn("chunk_base", F.coalesce(F.sum("n_rows").over(by_chunk), F.lit(0)))
+    return _numbered_zones(stored(groups, "local-runs"))
+
+
+def _numbered_zones(groups: DataFrame) -> DataFrame:
+    """Number the zones of each file over its local runs, adding change flags and row offsets.
+
+    A run's zone depends on the run before it. Inside a chunk that is a window over the
+    chunk. Across chunks only each chunk's first and last settings, its number of runs and
+    its rows matter, so the windows over a whole file see one row per chunk, however
+    often the settings change.
+    """
+    inside = Window.partitionBy("file_id", "chunk").orderBy("lzone")
+    runs = groups.select(
+        "*", *[_differs(F.col(a), F.lag(a).over(inside)).alias(f"e_{f}") for a, f in zip(ATTRIBUTES, FLAG_NAMES)]
+    )
+    settings = F.struct(*ATTRIBUTES)
+    chunks = groups.groupBy("file_id", "chunk").agg(
+        F.min_by(settings, "lzone").alias("head"), F.max_by(settings, "lzone").alias("tail"),
+        F.min("lzone").alias("head_run"), F.count(F.lit(1)).alias("runs"), F.sum("n_rows").alias("rows"),
+    )
+    in_file = Window.partitionBy("file_id").orderBy("chunk")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    tail = F.lag("tail").over(in_file)
+    chunks = chunks.select(
+        "*",
+        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("chunk_base"),
+        *[(tail.isNull() | _differs(F.col("head")[a], tail[a])).alias(f"h_{f}") for a, f in zip(ATTRIBUTES, FLAG_NAMES)],
+    )
+    starts = F.col(f"h_{FLAG_NAMES[0]}")
+    for f in FLAG_NAMES[1:]:
+        starts = starts | F.col(f"h_{f}")
+    chunks = chunks.withColumn("head_new", (F.col("head_run") > 0) | starts)
+    chunks = chunks.withColumn("zones_before", F.coalesce(F.sum(F.col("runs") - 1 + F.col("head_new").cast("long")).over(before), F.lit(0)))
+    is_head = F.col("lzone") == F.col("head_run")
+    numbered = runs.join(
+        chunks.select("file_id", "chunk", "head_run", "head_new", "zones_before", "chunk_base", *[f"h_{f}" for f in FLAG_NAMES]),
+        ["file_id", "chunk"],
+    )
+    return numbered.select(
+        *groups.columns,
+        *[F.when(is_head, F.col(f"h_{f}")).otherwise(F.col(f"e_{f}")).alias(f"e_{f}") for f in FLAG_NAMES],
+        F.when(is_head, F.col("head_new")).otherwise(F.lit(True)).alias("new_zone"),
+        (F.col("zones_before") + F.col("head_new").cast("long") + F.row_number().over(inside) - 1).cast("long").alias("zone_id"),
+        "chunk_base",
+    )
 
 
 def _stitched(df: DataFrame, keys: list[str], cap_us: int, gap_col: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -99,12 +98,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once under `spark.checkpoint.dir` and return it read back.
+
+    Later steps read the written rows, so a lost executor repeats only its own tasks and
+    no step computes the rows a second time, possibly in another order.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a `file:` scheme so local paths can be used with the standard library."""
     return path[5:] if path.startswith("file:") else path
 
-
-def ensure_parent(path: str) -> None:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(os.path.dirname(p) or ".", exist_ok=True)

@@ -5,6 +5,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linescope.operators import reports, targets
@@ -127,3 +128,17 @@ def test_independent_sql(spark, sf001, name):
     expected = sorted(tuple(r) for r in con.execute(oracles.ORACLE_SQL[name]).fetchall())
     got = sorted(tuple(r) for r in getattr(q, name)(spark, sf001).collect())
     assert got == expected
+
+
+def test_positions_survive_writing_many_wide_rows(spark):
+    n = 400_000
+    df = spark.range(n).select(
+        (F.xxhash64("id") % 1000).alias("k"), "id", F.repeat(F.sha2(F.col("id").cast("string"), 256), 3).alias("wide")
+    )
+    path = fresh_folder(spark, "test-positions")
+    reports.with_positions(df.repartition(16), ["k", "id"]).write.parquet(path)
+    back = spark.read.parquet(path)
+    assert back.rdd.getNumPartitions() > 1
+    assert back.agg(F.count("*"), F.count_distinct("position"), F.min("position"), F.max("position"), F.count_distinct("id")).first() == (n, n, 1, n, n)
+    order = Window.orderBy("position")
+    assert back.select("k", F.lag("k").over(order).alias("before")).where("before > k").count() == 0

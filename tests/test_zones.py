@@ -181,3 +181,10 @@ def test_reading_gaps_match_between_chunkings(spark, sf001):
     a = sorted(tuple(r) for r in zones.reading_gaps(p.readings).select(*cols).collect())
     b = sorted(tuple(r) for r in zones.reading_gaps(p.readings, zones.ZoneParams(chunk_seconds=240)).select(*cols).collect())
     assert a == b
+
+
+def test_settings_that_never_repeat_give_a_zone_per_reading(spark):
+    df = readings(spark, evenly(500, 30, thickness=None))
+    for chunk in (3600, 120):
+        stats = zones.zone_stats(df, zones.ZoneParams(chunk_seconds=chunk))
+        assert sorted(r.zone_id for r in stats.zones.collect()) == list(range(1, 501))
