@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linescope.llm.storage import stored
+from linescope.session import stored
 
 
 def _rank(turn: int, node: Column) -> Column:

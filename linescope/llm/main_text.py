@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linescope.llm.blocks import row_blocks
-from linescope.llm.storage import stored
+from linescope.session import stored
 
 #: Elements whose content is never text of the page.
 _SILENT = "script|style|template|noscript|textarea|title|iframe|svg|math|select|button|object|canvas"

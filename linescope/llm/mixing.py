@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linescope.llm.storage import stored
+from linescope.session import stored
 
 #: Rows that one bucket of a running total holds on average.
 BUCKET_ROWS = 4096

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linescope.llm.storage import stored
+from linescope.session import stored
 
 
 @dataclass(frozen=True)

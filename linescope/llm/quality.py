@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linescope.llm.blocks import row_blocks, utf8_list
-from linescope.llm.storage import stored
+from linescope.session import stored
 
 WORD_SLOTS = 1 << 18
 #: Steps of each measure of a text's shape; they follow the word slots.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linescope.llm.blocks import row_blocks, utf8_list
 from linescope.llm.components import connected_components
-from linescope.llm.storage import stored
+from linescope.session import stored
 
 BITS = 64
 HASH_SEED = 42

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linescope.llm.blocks import row_blocks
 from linescope.llm.repeats import bodies, first_in_batch, ordered_texts, without_spans
-from linescope.llm.storage import stored
+from linescope.session import stored
 
 #: Bytes of a repeated string, and of the grams that stand for it.
 LENGTH = 50
