@@ -84,8 +84,11 @@ def _pieces(part: pa.RecordBatch) -> Iterator[tuple[int, int, bytes]]:
 
 
 def _runs(texts: DataFrame) -> DataFrame:
-    """All runs of all texts; those that an earlier document of the same batch has are `known`."""
-    names = ["place", "start", "count", "known", "gram", "content"]
+    """All runs of all texts; those that an earlier document of the same batch has are `known`.
+
+    `spot` holds start, count and known in one number, as there are very many runs.
+    """
+    names = ["place", "spot", "gram", "content"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,10 +106,10 @@ def _runs(texts: DataFrame) -> DataFrame:
                 known = first_in_batch(place, np.stack([gram, content], axis=1)) < place
                 # Settled runs are dealt out by a key of their own.
                 gram, content = np.where(known, place * 31 + start, gram), np.where(known, start, content)
-                columns = (place, start.astype(np.int32), count.astype(np.int32), known, gram, content)
+                columns = (place, (start << 7) + (count << 1) + known, gram, content)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    return texts.select("place", "body").mapInArrow(run, "place long, start int, count int, known boolean, gram long, content long")
+    return texts.select("place", "body").mapInArrow(run, "place long, spot long, gram long, content long")
 
 
 def _slices(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -132,7 +135,7 @@ def _slices(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 words = np.frombuffer(b"".join(s[2] + b"\0" * 6 for s in strings), dtype="<i8").reshape(-1, 7)
                 known = first_in_batch(place, words) < place
                 keys = _BYTES[:7].view(np.int64)
-                rows += [(p, i, k, h, s) for (p, i, s), k, h in zip(strings, known.tolist(), (words * keys).sum(axis=1).tolist(), strict=True)]
+                rows += [(p, i, k, h, b"" if k else s) for (p, i, s), k, h in zip(strings, known.tolist(), (words * keys).sum(axis=1).tolist(), strict=True)]
             columns = zip(*rows, strict=True) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.binary()), strict=True)], fields)
 
@@ -224,8 +227,11 @@ def without_repeated_strings(docs: DataFrame, crowded_runs: int = 1000) -> DataF
         .withColumn("alike", F.min("content").over(gram) == F.max("content").over(gram))
         .withColumn("crowded", F.count("*").over(gram) > crowded_runs)
     )
-    repeated = F.col("known") | (F.col("first") < F.col("place"))
-    runs = stored(runs.where(repeated | ~F.col("alike")).select("place", "start", "count", "gram", "crowded", repeated.alias("repeated")), "string-runs")
+    repeated = (F.col("spot").bitwiseAND(F.lit(1)) == 1) | (F.col("first") < F.col("place"))
+    start, count = F.shiftright("spot", 7).cast("int"), F.shiftright("spot", 1).bitwiseAND(F.lit(63)).cast("int")
+    runs = stored(
+        runs.where(repeated | ~F.col("alike")).select("place", start.alias("start"), count.alias("count"), "gram", "crowded", repeated.alias("repeated")), "string-runs"
+    )
     whole = runs.where("repeated").select("place", "start", (F.col("count") + LENGTH - 1).alias("size"))
     partly = _matches(_slices(texts, runs.where("NOT repeated")))
     return without_spans(texts, whole.unionByName(partly))
