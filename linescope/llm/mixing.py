@@ -68,10 +68,12 @@ def _queued_before(sizes: DataFrame, buckets: int) -> DataFrame:
 def _served(queue: DataFrame, total: int, level: float, buckets: int) -> DataFrame:
     """The rows of `queue` that come first by `finish` and together have at most `total` words.
 
-    Finish times fall into slots of equal length. Slots before the cut are taken whole and
+    Finish times fall into slots of equal length, and of growing length far behind the level
+    that the sources reach together. Slots before the cut are taken whole and
     those behind it dropped whole; only the slot of the cut is put in order.
     """
-    slotted = queue.withColumn("slot", F.floor(F.least(F.col("finish") / level, F.lit(2.0)) * buckets))
+    share = F.col("finish") / level
+    slotted = queue.withColumn("slot", F.floor(F.when(share < 2, share).otherwise(1 + F.log2(share)) * buckets))
     upto = F.sum("words").over(Window.orderBy("of"))  # one row per slot
     slots = slotted.groupBy(F.col("slot").alias("of")).agg(F.sum("size").alias("words")).select("of", upto.alias("upto"), (upto - F.col("words")).alias("before"))
     near = slotted.join(slots.where(F.col("before") <= total), F.col("slot") == F.col("of"))
