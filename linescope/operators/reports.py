@@ -201,3 +201,17 @@ def operator_zone_summary(zones: DataFrame) -> DataFrame:
         F.sum("running_seconds").alias("running_seconds"),
         F.count_if(is_below_target()).alias("below_target"),
     )
+
+
+def archive_arrival_latency(log_files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per archive, the seconds from the end of its last production day to its upload.
+
+    Negative when the upload came before that day had ended, at 06:00 on the next calendar
+    day; null for an archive without accepted readings.
+    """
+    uploads = log_files.groupBy("archive").agg(F.max("uploaded_at").alias("uploaded_at"))
+    last = F.max(F.when(F.col("reason").isNull(), F.array_max("dates"))).alias("last_production_date")
+    days = verdicts.groupBy("archive").agg(last)
+    day_end = F.timestamp_add("HOUR", F.lit(30), F.col("last_production_date").cast("timestamp_ntz"))
+    delay = F.timestamp_diff("MICROSECOND", day_end, F.col("uploaded_at")) / F.lit(1_000_000.0)
+    return uploads.join(days, "archive", "left").select("archive", "uploaded_at", "last_production_date", delay.alias("delay_seconds"))

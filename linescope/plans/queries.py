@@ -94,6 +94,11 @@ def file_production_dates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archive_arrival_latency(spark: SparkSession, folder: str) -> DataFrame:
+    p = _p(spark, folder)
+    return report_ops.archive_arrival_latency(p.log_files, p.verdicts)
+
+
 def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
     p = _p(spark, folder)
     return ingest_ops.conformed_lines(p.ingest, p.verdicts)

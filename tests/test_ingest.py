@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from linescope.operators import clean, ingest
+from linescope.operators import clean, ingest, reports
 from linescope.plans.pipeline import LinePipeline
 
 FILES_SCHEMA = (
@@ -99,3 +99,16 @@ def test_odd_logs_run_whole(spark, odd_dir):
           & (F.col("rpm_start") <= F.col("rpm_end")) & (F.col("rpm_end") <= F.col("zone_end")))
     )
     assert bad.count() == 0
+
+
+def test_arrival_latency_follows_the_last_accepted_day(spark):
+    files = spark.createDataFrame(
+        [("a", dt.datetime(2024, 1, 3, 7)), ("a", dt.datetime(2024, 1, 3, 6)), ("b", dt.datetime(2024, 1, 2))],
+        "archive string, uploaded_at timestamp_ntz",
+    )
+    verdicts = spark.createDataFrame(
+        [("a", None, [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]), ("a", "empty", [dt.date(2024, 1, 9)]), ("b", "undecodable", None)],
+        "archive string, reason string, dates array<date>",
+    )
+    got = {r.archive: (r.last_production_date, r.delay_seconds) for r in reports.archive_arrival_latency(files, verdicts).collect()}
+    assert got == {"a": (dt.date(2024, 1, 2), 3600.0), "b": (None, None)}
