@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
 }
 
+# Removes a query's shuffle files when it ends, rather than at some later garbage collection.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Largest row count of a table that may be broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -102,11 +105,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` once under `spark.checkpoint.dir` and return it read back.
 
     Later steps read the written rows, so a lost executor repeats only its own tasks and
-    no step computes the rows a second time, possibly in another order.
+    no step computes the rows a second time, possibly in another order. The shuffle files
+    behind the rows are of no more use then, and Spark removes them at once.
     """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:
