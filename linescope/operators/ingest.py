@@ -189,16 +189,17 @@ def parse_lines(log_files: DataFrame, log_rows: DataFrame) -> Ingest:
 def file_verdicts(ing: Ingest) -> DataFrame:
     """One row per log member: line count, first rejection reason, and production days.
 
-    The per-file aggregate is partial (map-side), so a file of any size costs one small
-    row per task before the shuffle.
+    The aggregate is partial (map-side), so a file of any size costs one small row per
+    task and production day before the shuffle.
     """
-    stats = ing.lines.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    day = F.when(F.col("header_ok"), timestamps.production_date(F.col("ts")))
+    flags = [F.bool_or(c).alias(c) for c in ("violation", "infinite")]
+    days = ing.lines.groupBy("file_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n_rows"), *flags)
+    stats = days.groupBy("file_id").agg(
+        F.sum("n_rows").alias("n_rows"),
         F.bool_or("violation").alias("any_violation"),
         F.bool_or("infinite").alias("any_infinite"),
-        F.sort_array(
-            F.collect_set(F.when(F.col("header_ok"), timestamps.production_date(F.col("ts"))))
-        ).alias("dates"),
+        F.sort_array(F.collect_set("day")).alias("dates"),
     )
     v = ing.members.join(stats, "file_id", "left")
     n_rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")

@@ -1,8 +1,7 @@
-"""Batch jobs that write tables: the upload run, the readings store and target saves.
+"""Batch jobs that write tables: the upload run, the ingest run and target imports.
 
 Every job writes through Spark's commit protocol, so a lost executor only retries its
-tasks. Run outputs go to new folders and are never removed; the readings store merges
-by replacing only the partitions of the files in a batch, which it wrote itself.
+tasks. Run outputs go to new folders and are never removed.
 """
 
 from __future__ import annotations
@@ -13,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linescope.operators import clean, ingest, reports, targets
-from linescope.plans.pipeline import LinePipeline
-from linescope.sources import export, tables, target_store
 from linescope.operators.zones import DEFAULT_PARAMS, ZoneParams
+from linescope.plans import readings_store
+from linescope.plans.pipeline import LinePipeline
+from linescope.sources import export, target_store
+
+RAW_LINES_SCHEMA = "file_id bigint, row_no bigint, " + "".join(f"{c} string, " for c in ingest.RAW_COLUMNS) + "machine string"
 
 
 class StrictTimestampError(RuntimeError):
@@ -72,6 +74,7 @@ def run_upload(
     p = LinePipeline(spark, folder, params=params, target_master=target_master)
     if strict:
         check_strict(p)
+    p.store_verdicts()
     audit_path, summary_path, zones_path = f"{out}/file_audit", f"{out}/ingest_summary", f"{out}/zone_table"
     ingest.file_audit(p.verdicts).write.mode("errorifexists").parquet(audit_path)
     ingest.ingest_summary(p.verdicts).write.mode("errorifexists").parquet(summary_path)
@@ -98,74 +101,12 @@ def run_ingest(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, D
     folder over the same archives gives the same rows and audit.
     """
     p = LinePipeline(spark, folder)
+    p.store_verdicts()
     lines = ingest.conformed_lines(p.ingest, p.verdicts)
-    lines.write.mode("errorifexists").partitionBy("machine").parquet(f"{out}/raw_lines")
+    readings_store.write_by_machine(lines, f"{out}/raw_lines")
     ingest.file_audit(p.verdicts).write.mode("errorifexists").parquet(f"{out}/file_audit")
-    return spark.read.parquet(f"{out}/raw_lines"), spark.read.parquet(f"{out}/file_audit")
-
-
-# -- readings store ----------------------------------------------------------------
-#
-# Readings are stored partitioned by machine and file, so merging a batch replaces
-# exactly the partitions of the batch's files (dynamic partition overwrite). A
-# manifest of file outcomes is appended per batch; readers keep only files whose
-# latest outcome is accepted, so a file that becomes rejected drops out without any
-# file being deleted.
-
-
-def _store_paths(store: str) -> tuple[str, str]:
-    return f"{store}/readings", f"{store}/files"
-
-
-def upsert_batch(spark: SparkSession, log_files: DataFrame, log_rows: DataFrame, store: str, batch_order: int) -> None:
-    """Merge one batch of archives (their member listing) into the readings store."""
-    readings_path, files_path = _store_paths(store)
-    p = LinePipeline(spark, log_files=log_files, log_rows=log_rows)
-    (
-        p.readings.select(*clean.READING_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("machine", "file_id")
-        .parquet(readings_path)
-    )
-    (
-        p.verdicts.select(
-            "file_id", F.col("reason").isNull().alias("accepted"), F.lit(batch_order).cast("long").alias("batch_order")
-        )
-        .write.mode("append")
-        .parquet(files_path)
-    )
-
-
-def read_readings_store(spark: SparkSession, store: str) -> DataFrame:
-    """The current readings: stored rows of files whose latest outcome is accepted."""
-    readings_path, files_path = _store_paths(store)
-    latest = (
-        spark.read.parquet(files_path)
-        .groupBy("file_id")
-        .agg(F.max_by("accepted", "batch_order").alias("accepted"))
-        .filter("accepted")
-        .select("file_id")
-    )
-    stored = spark.read.parquet(readings_path).withColumn("machine", F.coalesce(F.col("machine"), F.lit("")))
-    return stored.join(latest, "file_id", "left_semi").select(*clean.READING_COLUMNS)
-
-
-def upsert_all_archives(spark: SparkSession, folder: str, store: str) -> None:
-    """Merge the archives batch by batch, in order of upload day.
-
-    Each batch holds the archives received on one day; batches are processed in
-    upload order, and rerunning any batch gives the same store.
-    """
-    files = tables.log_files(spark, folder)
-    days = [
-        r[0]
-        for r in files.select(F.to_date("uploaded_at").alias("d")).distinct().orderBy("d").collect()
-    ]
-    rows = tables.log_rows(spark, folder)
-    for order, day in enumerate(days):
-        batch = files.filter(F.to_date("uploaded_at") == F.lit(day))
-        upsert_batch(spark, batch, rows, store, order)
+    raw_lines = readings_store.read_by_machine(spark, f"{out}/raw_lines", RAW_LINES_SCHEMA)
+    return raw_lines.select(*lines.columns), spark.read.parquet(f"{out}/file_audit")
 
 
 # -- target master -----------------------------------------------------------------
@@ -174,13 +115,28 @@ def upsert_all_archives(spark: SparkSession, folder: str, store: str) -> None:
 def import_workbook(spark: SparkSession, cells: DataFrame, workbook_id: int, store: str) -> bool:
     """Replace the stored master with a workbook's clean rows; an empty import changes nothing."""
     rows = targets.clean_imported_targets(targets.scan_target_workbooks(cells.filter(F.col("workbook_id") == workbook_id)))
-    clean_rows = rows.select("position", "compound", "target_rpm")
-    if clean_rows.limit(1).count() == 0:
+    if rows.isEmpty():
         return False
-    target_store.replace_master(spark, clean_rows, store)
+    target_store.replace_master(spark, rows, store)
     return True
 
 
+def import_workbooks(spark: SparkSession, cells: DataFrame, master: DataFrame, store: str) -> DataFrame:
+    """Store `master`, then import every workbook in turn; return the master that each one left.
+
+    Workbooks without a clean row leave the master as it was, and are not listed. Each is one
+    upload by hand, so they are few.
+    """
+    target_store.replace_master(spark, master, store)
+    ids = [r[0] for r in cells.select("workbook_id").distinct().orderBy("workbook_id").collect()]
+    left = spark.createDataFrame([], f"workbook_id bigint, {target_store.MASTER_SCHEMA}")
+    for workbook_id in ids:
+        if import_workbook(spark, cells, workbook_id, store):
+            now = target_store.read_master(spark, store)
+            left = left.unionByName(now.withColumn("workbook_id", F.lit(workbook_id).cast("long")))
+    return left
+
+
 def apply_grid_saves(spark: SparkSession, edits: DataFrame, store: str) -> None:
     """Write each grid save, in time order, as the whole stored master.
 

@@ -1,8 +1,9 @@
-"""The whole line-log analysis as one lazily built plan.
+"""The whole line-log analysis as one plan, built on first use.
 
 `LinePipeline` wires the operators together over a folder of landed tables. Each
 property builds its DataFrame on first use and reuses it, so a caller asking for
-several results gets plans that share their inputs.
+several results gets plans that share their inputs. Building the zone results runs jobs
+of its own, which write the summary of runs behind them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linescope.functions.timestamps import production_date
 from linescope.operators import clean, ingest, reports, targets, zones
+from linescope.session import stored
 from linescope.sources import tables
 
 ZONE_TABLE_COLUMNS = (
@@ -24,12 +26,15 @@ ZONE_TABLE_COLUMNS = (
 )
 
 
+def steady_table(measures: DataFrame, params: zones.ZoneParams) -> DataFrame:
+    """Steady zones with their production day."""
+    steady = zones.steady_zones(measures, params)
+    return steady.withColumn("production_date", production_date(F.col("zone_start"))).select(*ZONE_TABLE_COLUMNS[:-1])
+
+
 def zone_table(measures: DataFrame, target_keys: DataFrame, params: zones.ZoneParams) -> DataFrame:
     """Steady zones with their production day and compound target."""
-    steady = zones.steady_zones(measures, params).withColumn(
-        "production_date", production_date(F.col("zone_start"))
-    )
-    return targets.join_targets(steady, target_keys).select(*ZONE_TABLE_COLUMNS)
+    return targets.join_targets(steady_table(measures, params), target_keys).select(*ZONE_TABLE_COLUMNS)
 
 
 class LinePipeline:
@@ -68,6 +73,10 @@ class LinePipeline:
     def verdicts(self) -> DataFrame:
         return ingest.file_verdicts(self.ingest)
 
+    def store_verdicts(self) -> None:
+        """Write the verdicts once, so that what follows need not parse every line again for them."""
+        self.verdicts = stored(self.verdicts, "file-verdicts")
+
     @cached_property
     def readings(self) -> DataFrame:
         return clean.clean_readings(self.ingest, self.verdicts)

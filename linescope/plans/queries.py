@@ -19,9 +19,11 @@ from linescope.operators import ingest as ingest_ops
 from linescope.operators import reports as report_ops
 from linescope.operators import targets as target_ops
 from linescope.operators import zones as zone_ops
+from linescope.plans import readings_store
 from linescope.plans.pipeline import LinePipeline
 from linescope.sources import export, tables, target_store
-from linescope.session import broadcast_if, fresh_folder, row_bound
+from linescope.session import broadcast_if, fresh_folder, row_bound, stored
+from linescope.streaming.readings_stream import LogStream
 
 # Report parameters used by the filter queries below.
 EXAMPLE_DATE_FROM = "2023-07-01"
@@ -100,8 +102,11 @@ def archive_arrival_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
-    p = _p(spark, folder)
-    return ingest_ops.conformed_lines(p.ingest, p.verdicts)
+    """Write the conformed lines and the file audit of all archives; return the lines."""
+    from linescope.plans import jobs
+
+    lines, _ = jobs.run_ingest(spark, folder, fresh_folder(spark, "ingest-run"))
+    return lines
 
 
 # -- timestamps and measures ---------------------------------------------------
@@ -138,7 +143,10 @@ def coerce_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).readings.select(*clean_ops.READING_COLUMNS)
+    """Merge all files into a fresh readings store and return its readings."""
+    store = fresh_folder(spark, "readings-store")
+    readings_store.merge(spark, tables.log_files(spark, folder), tables.log_rows(spark, folder), store)
+    return readings_store.read_readings(spark, store)
 
 
 def truncate_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +249,8 @@ def zone_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).zone_table
+    """Write the table of steady zones and return it."""
+    return stored(_p(spark, folder).zone_table, "zone-table")
 
 
 def union_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,8 +299,12 @@ def clean_imported_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_target_workbook(spark: SparkSession, folder: str) -> DataFrame:
-    """The master each workbook would store; workbooks with no clean row store nothing."""
-    return clean_imported_targets(spark, folder)
+    """Import each workbook into a store that starts with the target master; return what each left there."""
+    from linescope.plans import jobs
+
+    cells = tables.target_cells(spark, folder)
+    master = load_targets(spark, folder).filter("valid")
+    return jobs.import_workbooks(spark, cells, master, fresh_folder(spark, "target-master"))
 
 
 def clean_edited_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,24 +445,20 @@ def upload_to_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_readings_store(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every archive, batch by batch in upload order, into a fresh readings store."""
-    from linescope.plans import jobs
-
     store = fresh_folder(spark, "readings-store")
-    jobs.upsert_all_archives(spark, folder, store)
-    return jobs.read_readings_store(spark, store)
+    readings_store.merge_archives(spark, folder, store, fresh_folder(spark, "delivered-lines"))
+    return readings_store.read_readings(spark, store)
 
 
 def stream_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
-    from linescope.streaming import readings_stream
-
-    out = fresh_folder(spark, "stream-readings")
-    readings_stream.run_readings_stream(spark, folder, out)
-    return readings_stream.read_stream_readings(spark, out)
+    """Stream all landed lines into a fresh readings store and return its readings."""
+    stream = LogStream(spark, folder, fresh_folder(spark, "stream-readings"))
+    stream.run()
+    return stream.readings()
 
 
 def stream_zone_table(spark: SparkSession, folder: str) -> DataFrame:
-    from linescope.streaming import readings_stream
-
-    out = fresh_folder(spark, "stream-zones")
-    readings_stream.run_zone_stream(spark, folder, out)
-    return readings_stream.read_stream_zones(spark, out)
+    """Stream all landed lines into fresh readings and zones; write and return the zone table."""
+    stream = LogStream(spark, folder, fresh_folder(spark, "stream-zones"), with_zones=True)
+    stream.run()
+    return stored(stream.zone_table(tables.target_master(spark, folder)), "zone-table")

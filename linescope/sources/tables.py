@@ -1,7 +1,8 @@
 """Access to the landed tables, by folder.
 
 Archives land as two tables: `log_files`, one row per archive member with its header
-cells, and `log_rows`, one row per data line with its cells as text. The target tables
+cells, and `log_rows`, one row per data line with its cells as text. Senders declare line
+counts in `log_line_counts`, one row per stretch of a member. The target tables
 are `target_master` (the stored master), `target_cells` (cells of uploaded workbooks)
 and `target_edits` (saved states of the editing grid).
 """
@@ -12,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 LOG_FILES = "log_files"
 LOG_ROWS = "log_rows"
+LOG_LINE_COUNTS = "log_line_counts"
 TARGET_MASTER = "target_master"
 TARGET_CELLS = "target_cells"
 TARGET_EDITS = "target_edits"
 
+LOG_ROWS_SCHEMA = "file_id bigint, row_no bigint, cells array<string>"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -33,6 +37,10 @@ def log_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LOG_ROWS)
 
 
+def log_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, LOG_LINE_COUNTS)
+
+
 def target_master(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TARGET_MASTER)
 
