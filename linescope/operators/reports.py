@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linescope.functions import labels
 from linescope.functions.text import compound_key
+from linescope.operators.targets import clean_edited_targets
 from linescope.session import broadcast_if, row_bound, stored
 
 REPORT_ORDER = ("int_diameter", "machine", "dominant_rpm", "file_id", "zone_id")
@@ -215,3 +216,80 @@ def archive_arrival_latency(log_files: DataFrame, verdicts: DataFrame) -> DataFr
     day_end = F.timestamp_add("HOUR", F.lit(30), F.col("last_production_date").cast("timestamp_ntz"))
     delay = F.timestamp_diff("MICROSECOND", day_end, F.col("uploaded_at")) / F.lit(1_000_000.0)
     return uploads.join(days, "archive", "left").select("archive", "uploaded_at", "last_production_date", delay.alias("delay_seconds"))
+
+
+def changeover_times(zones: DataFrame) -> DataFrame:
+    """Each change from one steady zone of a file to the next: the settings that differ and the time between.
+
+    The window over a file holds one row per steady zone. Each of those ran for over twenty
+    minutes, so even a file that never ends has few.
+    """
+    w = Window.partitionBy("file_id").orderBy("zone_id")
+    settings = {"compound": "compound", "diameter": "int_diameter", "operator": "operator", "thickness": "thickness"}
+    later = F.lead(F.struct("zone_id", "zone_start", *settings.values())).over(w)
+    pairs = zones.withColumn("next", later).filter(F.col("next").isNotNull())
+    changed = [F.when(~F.col(c).eqNullSafe(F.col(f"next.{c}")), F.lit(name)) for name, c in settings.items()]
+    pause = F.timestamp_diff("MICROSECOND", F.col("zone_end"), F.col("next.zone_start")) / F.lit(1_000_000.0)
+    return pairs.select(
+        "file_id", F.col("zone_id").alias("from_zone_id"), F.col("next.zone_id").alias("to_zone_id"), "machine",
+        F.col("compound").alias("from_compound"), F.col("next.compound").alias("to_compound"),
+        F.col("int_diameter").alias("from_diameter"), F.col("next.int_diameter").alias("to_diameter"),
+        F.array_compact(F.array(*changed)).alias("changed"), pause.alias("change_seconds"),
+    )
+
+
+def best_settings(zones: DataFrame) -> DataFrame:
+    """Per product (compound, diameter and thickness), the zone that held the highest steady speed.
+
+    Ties go to the longer time at that speed, then to the lower file and zone number.
+    """
+    order = F.struct("dominant_speed", "speed_seconds", -F.col("file_id"), -F.col("zone_id"))
+    best = F.max_by(F.struct("machine", "dominant_rpm", "dominant_speed", "speed_seconds", "file_id", "zone_id"), order)
+    product = (compound_key(F.col("compound")).alias("compound_key"), "int_diameter", "thickness")
+    per_machine = zones.groupBy(*product, "machine").agg(
+        best.alias("best"), F.count(F.lit(1)).alias("zones")
+    )
+    again = F.struct("best.dominant_speed", "best.speed_seconds", -F.col("best.file_id"), -F.col("best.zone_id"))
+    return (
+        per_machine.groupBy("compound_key", "int_diameter", "thickness")
+        .agg(F.max_by("best", again).alias("best"), F.sum("zones").alias("zones"), F.count("machine").alias("machines"))
+        .select("compound_key", "int_diameter", "thickness", "best.*", "zones", "machines")
+    )
+
+
+def zones_by_target_in_force(zones: DataFrame, master_keys: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every zone against the target that was in force when it started.
+
+    A save of the editing grid replaces the whole master from its time on; before the first
+    one, the stored master (`master_keys`, one row per compound key) holds. Each save is
+    listed under every day it was in force on, so zones find theirs by an equal day.
+    `zones` is read twice and should be a written table.
+    """
+    saves = edits.groupBy("edit_id").agg(F.max("saved_at").alias("since"))
+    # Saves are few: one per click of the save button.
+    until = F.lead("since").over(Window.orderBy("since", "edit_id"))
+    last_day = F.broadcast(zones.agg(F.to_date(F.max("zone_start")).alias("last_day")))
+    spans = saves.withColumn("until", until).join(last_day, F.to_date("since") <= F.col("last_day"))
+    end = F.least(F.to_date("until"), F.col("last_day"))  # the least of the two skips a missing `until`
+    days = spans.select("edit_id", "since", "until", F.explode(F.sequence(F.to_date("since"), end)).alias("day"))
+    z = zones.select(
+        "file_id", "zone_id", "machine", "compound", "zone_start", "dominant_rpm",
+        compound_key(F.col("compound")).alias("compound_key"),
+    )
+    days = days.withColumnRenamed("day", "save_day")
+    in_force = (
+        (F.to_date(z["zone_start"]) == F.col("save_day"))
+        & (z["zone_start"] >= F.col("since"))
+        & (F.col("until").isNull() | (z["zone_start"] < F.col("until")))
+    )
+    z = z.join(broadcast_if(days, row_bound(days)), in_force, "left").drop("since", "until", "save_day")
+    rows = clean_edited_targets(edits).groupBy("edit_id", compound_key(F.col("compound")).alias("compound_key"))
+    saved = rows.agg(F.max_by("target_rpm", "new_position").alias("saved_rpm"))
+    master = master_keys.select("compound_key", F.col("target_rpm").alias("master_rpm"))
+    z = z.join(broadcast_if(saved, row_bound(saved)), ["edit_id", "compound_key"], "left")
+    z = z.join(broadcast_if(master, row_bound(master)), "compound_key", "left")
+    target = F.when(F.col("edit_id").isNull(), F.col("master_rpm")).otherwise(F.col("saved_rpm"))
+    return z.withColumn("target_rpm", target).select(
+        "file_id", "zone_id", "machine", "compound", "zone_start", "dominant_rpm", "edit_id", "target_rpm",
+        F.coalesce(F.col("dominant_rpm") < F.col("target_rpm"), F.lit(False)).alias("below"),
+    )

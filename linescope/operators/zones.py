@@ -382,6 +382,21 @@ def steady_zones(measures: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> Da
     return measures.filter(passes_speed_gate(params))
 
 
+def dropped_zones(measures: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every zone that is not steady, with the first rule it failed."""
+    reason = (
+        F.when(~passes_row_gate(params), "few_readings")
+        .when(~has_running(params), "never_running")
+        .when(~passes_diameter_gate(params), "short_runtime")
+        .when(~passes_rpm_gate(params), "short_rpm")
+        .when(~passes_speed_gate(params), "short_speed")
+    )
+    seconds = [F.when(has_running(params), F.col(c)).alias(c) for c in ("running_seconds", "rpm_seconds", "speed_seconds")]
+    return measures.select(
+        "file_id", "zone_id", "machine", reason.alias("reason"), "zone_rows", "zone_start", "zone_end", *seconds
+    ).filter(F.col("reason").isNotNull())
+
+
 # Row-level views of the segmentation, for inspection and drill-down. They join the
 # chunk summary back to the scanned readings on (file_id, chunk, lzone).
 

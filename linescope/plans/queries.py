@@ -417,6 +417,23 @@ def operator_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
     return report_ops.operator_zone_summary(_p(spark, folder).zone_table)
 
 
+def dropped_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return zone_ops.dropped_zones(_measures(spark, folder))
+
+
+def changeover_times(spark: SparkSession, folder: str) -> DataFrame:
+    return report_ops.changeover_times(_p(spark, folder).zone_table)
+
+
+def best_settings(spark: SparkSession, folder: str) -> DataFrame:
+    return report_ops.best_settings(_p(spark, folder).zone_table)
+
+
+def zones_by_target_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    master = target_ops.dedupe_targets(load_targets(spark, folder))
+    return report_ops.zones_by_target_in_force(zone_table(spark, folder), master, tables.target_edits(spark, folder))
+
+
 def _export(spark: SparkSession, report: DataFrame) -> DataFrame:
     path = fresh_folder(spark, "report-csv")
     export.write_report_csv(report, path)
