@@ -29,7 +29,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Groups of one row leave at each split, groups whose texts have ended are equal, and only
     the rest carries its remaining bytes on. Equality is decided on the bytes alone; the
     digest is output. Each split counts its groups with map-side aggregation, so a text
-    with very many copies is not gathered anywhere.
+    with very many copies is not gathered anywhere. The groups grow with the corpus, so they
+    are never broadcast: the join deals rows by group at every size, and Spark cuts up the
+    share of a large group.
 
     Null and empty texts are equal. Rows that repeat a doc_id give a row each and are kept or
     dropped together. Rows without a doc_id are always kept, and a group of only such rows
@@ -45,7 +47,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         groups = waiting.groupBy("group", "digit").agg(F.count("*").alias("group_size"), F.min("doc_id").alias("keep_id")).where("group_size > 1")
         groups = stored(groups.withColumn("next", F.monotonically_increasing_id()), "byte-groups")
         split = stored(
-            waiting.join(groups, ["group", "digit"]).select(
+            waiting.join(groups.hint("merge"), ["group", "digit"]).select(
                 "doc_id", "text_sha256", F.col("next").alias("group"), "group_size", "keep_id", F.expr(f"substring(body, {width + 1})").alias("body")
             ),
             "byte-split",
