@@ -233,5 +233,6 @@ def without_repeated_strings(docs: DataFrame, crowded_runs: int = 1000) -> DataF
         runs.where(repeated | ~F.col("alike")).select("place", start.alias("start"), count.alias("count"), "gram", "crowded", repeated.alias("repeated")), "string-runs"
     )
     whole = runs.where("repeated").select("place", "start", (F.col("count") + LENGTH - 1).alias("size"))
-    partly = _matches(_slices(texts, runs.where("NOT repeated")))
+    # Written out, so that the shuffled slices are gone before the texts are shuffled again.
+    partly = stored(_matches(_slices(texts, runs.where("NOT repeated"))), "string-matches")
     return without_spans(texts, whole.unionByName(partly))
