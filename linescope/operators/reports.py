@@ -165,6 +165,38 @@ def machine_daily_runtime(zones: DataFrame) -> DataFrame:
     )
 
 
+def archive_daily_runtime(zones: DataFrame, log_files: DataFrame) -> DataFrame:
+    """What the zones of each archive's own files add to every machine day."""
+    members = log_files.select("file_id", "archive")
+    uploads = log_files.groupBy("archive").agg(F.max("uploaded_at").alias("uploaded_at"))
+    added = (
+        zones.join(broadcast_if(members, row_bound(members)), "file_id")
+        .groupBy("archive", "machine", "production_date")
+        .agg(F.count(F.lit(1)).alias("zones"), F.sum("running_seconds").alias("seconds"))
+    )
+    return added.join(uploads, "archive").select("archive", "machine", "production_date", "uploaded_at", "zones", "seconds")
+
+
+def daily_runtime_restatements(added: DataFrame) -> DataFrame:
+    """The totals of each machine day before and after every archive that added to it, in order of upload.
+
+    `added` comes from `archive_daily_runtime`. A window holds one row per archive with zones of
+    that machine and day.
+    """
+    w = Window.partitionBy("machine", "production_date").orderBy("uploaded_at", "archive")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    zones_before = F.coalesce(F.sum("zones").over(earlier), F.lit(0))
+    return added.select(
+        "archive", "machine", "production_date", "uploaded_at",
+        zones_before.alias("zones_before"),
+        F.coalesce(F.sum("seconds").over(earlier), F.lit(0.0)).alias("seconds_before"),
+        F.sum("zones").over(so_far).alias("zones_after"),
+        F.sum("seconds").over(so_far).alias("seconds_after"),
+        (zones_before > 0).alias("restated"),
+    )
+
+
 def compound_target_attainment(zones: DataFrame, targets: DataFrame) -> DataFrame:
     """Per compound key: zones below, at and above target, and zones without one."""
     has = F.col("target_rpm").isNotNull()

@@ -21,6 +21,12 @@ TARGET_KEYWORDS = ("rpm", "speed", "specified", "target")
 # Names that are header words or empty cells rather than compounds.
 BLOCKED_NAMES = ("compound", "compound name", "nan", "")
 
+# Compounds and target RPMs of a first master that no workbook seeds.
+DEFAULT_TARGETS = (
+    ("PVC", 80.0), ("ZHFR - Black", 40.0), ("ZHFR - Other colour", 35.0), ("HDPE", 65.0), ("HFDPE", 65.0),
+    ("SHF-2", 45.0), ("SHF2", 45.0), ("NYLON", 65.0), ("LDPE", 65.0), ("CPE", 30.0),
+)
+
 MASTER_COLUMNS = ("position", "compound", "target_rpm")
 
 

@@ -19,6 +19,8 @@ from linescope.sources import export, target_store
 
 RAW_LINES_SCHEMA = "file_id bigint, row_no bigint, " + "".join(f"{c} string, " for c in ingest.RAW_COLUMNS) + "machine string"
 
+DAILY_SCHEMA = "archive string, machine string, production_date date, uploaded_at timestamp_ntz, zones bigint, seconds double"
+
 
 class StrictTimestampError(RuntimeError):
     """A timestamp cell matched no accepted layout while running in strict mode."""
@@ -109,6 +111,18 @@ def run_ingest(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, D
     return raw_lines.select(*lines.columns), spark.read.parquet(f"{out}/file_audit")
 
 
+def add_daily_runtime(spark: SparkSession, zones: DataFrame, log_files: DataFrame, store: str) -> DataFrame:
+    """Add the zones of new archives to the stored machine days; return how each archive restated them.
+
+    The store keeps what each archive added, and an archive that is already there is not added
+    again. So a rerun changes nothing, and it does not matter how many archives one run takes.
+    """
+    stored = readings_store.read_or_empty(spark, store, DAILY_SCHEMA)
+    added = reports.archive_daily_runtime(zones, log_files)
+    added.join(stored.select("archive").distinct(), "archive", "left_anti").write.mode("append").parquet(store)
+    return reports.daily_runtime_restatements(spark.read.schema(DAILY_SCHEMA).parquet(store))
+
+
 # -- target master -----------------------------------------------------------------
 
 
@@ -137,6 +151,22 @@ def import_workbooks(spark: SparkSession, cells: DataFrame, master: DataFrame, s
     return left
 
 
+def seed_master(spark: SparkSession, cells: DataFrame, store: str, workbook_id: int | None = None) -> bool:
+    """Store a first master: a workbook's clean rows, even if there are none, else the default targets.
+
+    A master that is already stored, even an empty one, stays as it is.
+    """
+    if target_store.current_version(spark, store):
+        return False
+    if workbook_id is None:
+        rows = spark.createDataFrame([(i, *t) for i, t in enumerate(targets.DEFAULT_TARGETS)], target_store.MASTER_SCHEMA)
+    else:
+        mine = cells.filter(F.col("workbook_id") == workbook_id)
+        rows = targets.clean_imported_targets(targets.scan_target_workbooks(mine))
+    target_store.replace_master(spark, rows, store)
+    return True
+
+
 def apply_grid_saves(spark: SparkSession, edits: DataFrame, store: str) -> None:
     """Write each grid save, in time order, as the whole stored master.
 

@@ -307,6 +307,22 @@ def import_target_workbook(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.import_workbooks(spark, cells, master, fresh_folder(spark, "target-master"))
 
 
+def seed_target_master(spark: SparkSession, folder: str) -> DataFrame:
+    """The first master that each workbook, or no workbook, would leave in a store of its own."""
+    from linescope.plans import jobs
+
+    cells = tables.target_cells(spark, folder)
+    # Each workbook is one upload by hand, so they are few.
+    ids = [r[0] for r in cells.select("workbook_id").distinct().orderBy("workbook_id").collect()]
+    masters = spark.createDataFrame([], f"seed string, {target_store.MASTER_SCHEMA}")
+    for workbook_id in [None, *ids]:
+        store = fresh_folder(spark, "target-master")
+        jobs.seed_master(spark, cells, store, workbook_id)
+        seed = "default" if workbook_id is None else str(workbook_id)
+        masters = masters.unionByName(target_store.read_master(spark, store).withColumn("seed", F.lit(seed)))
+    return masters
+
+
 def clean_edited_targets(spark: SparkSession, folder: str) -> DataFrame:
     return target_ops.clean_edited_targets(tables.target_edits(spark, folder))
 
@@ -404,6 +420,14 @@ def machine_daily_runtime(spark: SparkSession, folder: str) -> DataFrame:
     return report_ops.machine_daily_runtime(_p(spark, folder).zone_table)
 
 
+def daily_runtime_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Add all archives to fresh daily totals; return which machine days each late archive restated."""
+    from linescope.plans import jobs
+
+    p = _p(spark, folder)
+    return jobs.add_daily_runtime(spark, p.zone_table, p.log_files, fresh_folder(spark, "daily-runtime"))
+
+
 def compound_target_attainment(spark: SparkSession, folder: str) -> DataFrame:
     p = _p(spark, folder)
     return report_ops.compound_target_attainment(p.zone_table, p.target_keys)
