@@ -25,6 +25,9 @@ _NAMES = re.compile(r"""(?:\A|\s)(class|id|role|hidden)(?=[\s=]|\Z)(?:\s*=\s*(?:
 CONTAINERS = frozenset("html body main article section div table tbody tr td th ul ol dl nav header footer aside form menu dialog fieldset figure blockquote details center".split())
 #: Elements within which text runs on.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A block of so many characters is a sentence rather than a label.
+SENTENCE = 60
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
 #: Words of classes, ids and roles that mark parts beside the main text.
 ASIDE_WORDS = frozenset(
@@ -40,8 +43,9 @@ class Page:
 
     paths: list[str] = field(default_factory=lambda: [""])
     parents: list[int] = field(default_factory=lambda: [-1])
-    #: Container, text, and how many of its characters are links.
-    blocks: list[tuple[int, str, int]] = field(default_factory=list)
+    tags: list[str] = field(default_factory=lambda: ["body"])
+    #: Container, text, how many of its characters are links, and the level of a heading or 0.
+    blocks: list[tuple[int, str, int, int]] = field(default_factory=list)
 
 
 def _is_aside(tag: str, names: str, hidden: bool, path: str) -> bool:
@@ -59,14 +63,14 @@ def read_page(html: str) -> Page:
     page = Page()
     stack: list[tuple[str, int]] = [("", 0)]
     pieces: list[str] = []
-    linked = at = silent = in_link = 0
+    linked = at = silent = in_link = level = 0
 
     def end_block() -> None:
         nonlocal linked
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                page.blocks.append((stack[-1][1], text, linked))
+                page.blocks.append((stack[-1][1], text, linked, level))
             pieces.clear()
         linked = 0
 
@@ -86,6 +90,7 @@ def read_page(html: str) -> Page:
             continue
         end_block()
         in_link = 0
+        level = int(tag[1]) if tag in HEADINGS and not mark[2] else 0
         if tag not in CONTAINERS:
             continue
         if mark[2]:
@@ -105,6 +110,7 @@ def read_page(html: str) -> Page:
                 kind = ".".join([tag, *sorted(re.sub(r"\d+", "", names.get("class", "")).split())])
                 page.paths.append(f"{page.paths[above]}/{kind}")
                 page.parents.append(above)
+                page.tags.append(tag)
         stack.append((tag, above if silent else len(page.paths) - 1))
     if not silent:
         pieces.append(html[at:])
@@ -115,23 +121,82 @@ def read_page(html: str) -> Page:
 def container_scores(page: Page) -> list[float]:
     """How much running text each container holds: all of its own, half of what its parts score."""
     scores = [0.0] * len(page.paths)
-    for container, text, linked in page.blocks:
+    for container, text, linked, _ in page.blocks:
         scores[container] += max(0, len(text) - 2 * linked)
     for i in range(len(scores) - 1, 0, -1):
         scores[page.parents[i]] += scores[i] / 2
     return scores
 
 
+def _totals(page: Page, own: list[int]) -> list[int]:
+    """For each container the sum over itself and all its parts."""
+    totals = own.copy()
+    for i in range(len(totals) - 1, 0, -1):
+        totals[page.parents[i]] += totals[i]
+    return totals
+
+
+def widened(page: Page, at: int) -> int:
+    """The widest container around `at` in which the text goes on.
+
+    An article is taken whole if most of it is running text. Any other container is taken if most
+    of what it adds is: sentences and headings, and what stands in it directly. Once an article is
+    reached, other articles count against a wider container. The body adds notices more often than
+    text, so it must add its own main heading or a tenth of the text.
+    """
+    count = len(page.paths)
+    size, plain, prose, direct, titled = [0] * count, [0] * count, [0] * count, [0] * count, [False] * count
+    for i, text, linked, level in page.blocks:
+        size[i] += len(text)
+        running = max(0, len(text) - 2 * linked)
+        plain[i] += running
+        titled[i] |= level == 1
+        if level == 1 or (running and (level or len(text) >= SENTENCE)):
+            prose[i] += len(text)
+        else:
+            direct[i] += running
+    # Sentences outside the articles within a container.
+    apart = prose.copy()
+    for i in range(count - 1, 0, -1):
+        if page.tags[i] != "article":
+            apart[page.parents[i]] += apart[i]
+    size, plain, prose = (_totals(page, own) for own in (size, plain, prose))
+    in_article, in_main = page.tags[at] == "article", page.tags[at] in ("article", "main")
+    above = page.parents[at]
+    while above >= 0:
+        tag, rest = page.tags[above], size[above] - size[at]
+        added = (apart[above] if in_article else prose[above] - prose[at]) + direct[above]
+        if tag == "article" and not in_article:
+            wider = 2 * plain[above] > size[above]
+        elif tag == "main" and not in_main:
+            wider = 2 * (plain[above] - plain[at]) > rest
+        elif tag in ("html", "body"):
+            wider = not in_main and 2 * added > rest and (titled[above] or 10 * added >= prose[at])
+        else:
+            wider = 2 * added > rest
+        if wider:
+            at = above
+        in_article |= tag == "article"
+        in_main |= tag in ("article", "main")
+        above = page.parents[above]
+    return at
+
+
+def best_container(page: Page) -> int:
+    """The container that holds the main text as far as the page itself shows."""
+    scores = container_scores(page)
+    return widened(page, scores.index(max(scores)))
+
+
 def main_text(page: Page, path: str | None) -> str:
     """The blocks below `path`, joined by blank lines; by the page's own best container if it has none."""
     inside = [False] * len(page.paths)
     for chosen in (path, None):
         if chosen is None:
-            scores = container_scores(page)
-            best = scores.index(max(scores))
+            best = best_container(page)
         for i, own in enumerate(page.paths):
             inside[i] = (own == chosen if chosen is not None else i == best) or (i > 0 and inside[page.parents[i]])
-        blocks = [text for container, text, _ in page.blocks if inside[container]]
+        blocks = [text for container, text, *_ in page.blocks if inside[container]]
         if blocks:
             return "\n\n".join(blocks)
     return ""
@@ -151,8 +216,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
                 paths = []
                 for html in part.column("html").to_pylist():
                     page = read_page(html or "")
-                    scores = container_scores(page)
-                    paths.append(page.paths[scores.index(max(scores))] if page.blocks else None)
+                    paths.append(page.paths[best_container(page)] if page.blocks else None)
                 yield pa.RecordBatch.from_arrays([part.column("host"), pa.array(paths, pa.string())], ["host", "path"])
 
     votes = pages.select("host", "html").mapInArrow(run, "host string, path string").where("path IS NOT NULL")
@@ -162,7 +226,8 @@ def host_paths(pages: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """`page_id`, `url` and main `text` of every row of `pages`, which has also `html`.
 
-    Each page votes for the path of the container that scores best; the host's winning path
+    Each page votes for the path of the container that scores best, widened to all of the
+    article around it; the host's winning path
     then says where the text is on all its pages. A page without that path, or with nothing
     below it, uses its own best container. White space inside a block becomes one space, and
     blocks are joined by a blank line.

@@ -103,6 +103,19 @@ def test_main_text_of_pages(spark):
     assert got == {1: text, 2: "", 3: "plain < text", 4: text.replace("Five", "V" * 40000)}
 
 
+def _own_text(html):
+    return main_text.main_text(main_text.read_page(html), None).split("\n\n")
+
+
+def test_main_text_takes_the_whole_article_around_its_longest_part():
+    long, short, links = "Long words. " * 250, "Short words. " * 40, "<p><a href=/>More of the same kind of news from elsewhere, every day</a></p>" * 5
+    long_text, short_text = long.strip(), short.strip()
+    assert _own_text(f"<body><article><h1>Head</h1><p>Lead</p><div class=body>{long}</div></article><div>{links}</div>") == ["Head", "Lead", long_text]
+    assert _own_text(f"<body><article><div class=a>{short}</div><div class=b>{long}</div></article>") == [short_text, long_text]
+    assert _own_text(f"<body><div>Us</div><div class=post><h1>Head</h1><div class=a>{long}</div><div class=b>{short}</div></div><div>{links}</div>") == ["Head", long_text, short_text]
+    assert _own_text(f"<body><main><article>{long}</article><article>{short}</article></main><div>All rights reserved</div>") == [long_text]
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [list(map(float, v)) for v in rng.standard_normal((900, 12)) * rng.random((900, 1))] + [[1.0] * 12] * 300
