@@ -28,13 +28,18 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A block of so many characters is a sentence rather than a label.
 SENTENCE = 60
-ASIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
-#: Words of classes, ids and roles that mark parts beside the main text.
+ASIDE_TAGS = frozenset("nav footer aside menu dialog".split())
+#: Words of classes, ids and roles that speak for a part beside the main text.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
     "disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted related reply replies "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Parts that are often longer than the text they belong to.
+TALK_WORDS = frozenset("comment comments disqus reply replies respond".split())
+#: With these a name tells what its element has beside or around it, or which part of an article it is.
+_OTHER_SENSE = frozenset("has no with without open closed".split())
+_OF_ARTICLE = frozenset("entry post article story content".split())
 
 
 @dataclass
@@ -44,14 +49,68 @@ class Page:
     paths: list[str] = field(default_factory=lambda: [""])
     parents: list[int] = field(default_factory=lambda: [-1])
     tags: list[str] = field(default_factory=lambda: ["body"])
+    #: Containers that may stand beside the main text, and why: "talk", "header" or "other".
+    doubts: dict[int, str] = field(default_factory=dict)
     #: Container, text, how many of its characters are links, and the level of a heading or 0.
     blocks: list[tuple[int, str, int, int]] = field(default_factory=list)
 
 
-def _is_aside(tag: str, names: str, hidden: bool, path: str) -> bool:
-    if hidden or tag in ASIDE_TAGS or (tag == "header" and not re.search(r"/(article|main)\b", path)):
-        return True
-    return tag not in ("html", "body", "main", "article") and not ASIDE_WORDS.isdisjoint(re.findall(r"[a-z]+", names.lower()))
+def _totals(page: Page, own: list[int]) -> list[int]:
+    """For each container the sum over itself and all its parts."""
+    totals = own.copy()
+    for i in range(len(totals) - 1, 0, -1):
+        totals[page.parents[i]] += totals[i]
+    return totals
+
+
+def _doubt(tag: str, names: str, path: str) -> str:
+    """What speaks against a container, judged by its tag, class, id and role; empty if nothing does."""
+    if tag in ("html", "body", "main", "article"):
+        return ""
+    found = {"header"} if tag == "header" else set()
+    for name in names.lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words.isdisjoint(_OTHER_SENSE) and not ("header" in words and words & _OF_ARTICLE):
+            found |= words & ASIDE_WORDS
+    if re.search(r"/(article|main)\b", path):
+        found.discard("header")
+    if found & TALK_WORDS:
+        return "talk"
+    return "header" if found == {"header"} else "other" if found or tag == "form" else ""
+
+
+def _without_asides(page: Page) -> Page:
+    """Drop the blocks of doubtful containers, unless their share of the running text clears them.
+
+    A container stays if it holds the main element, an article with a quarter of the running text, or
+    more than half of that text while no article of some size stands beside it. Comments can be longer than what they are about, so they stay
+    only where hardly anything is said elsewhere. A header below the body's top level stays
+    if it holds the main heading.
+    """
+    if not page.doubts:
+        return page
+    count = len(page.paths)
+    running, titled = [0] * count, [0] * count
+    for i, text, linked, level in page.blocks:
+        running[i] += max(0, len(text) - 2 * linked)
+        titled[i] += level == 1
+    running, titled = _totals(page, running), _totals(page, titled)
+    core = _totals(page, [int(t == "main" or (t == "article" and 4 * n >= running[0] > 0)) for t, n in zip(page.tags, running, strict=True)])
+    told = [int(t in ("main", "article") and 10 * n >= running[0] > 0) for t, n in zip(page.tags, running, strict=True)]
+    within, around = _totals(page, told), told.copy()
+    dropped = [False] * count
+    for i in range(1, count):
+        above, doubt = page.parents[i], page.doubts.get(i)
+        dropped[i] = dropped[above]
+        around[i] += around[above]
+        if doubt and not dropped[i]:
+            if doubt == "talk":
+                stays = 20 * (running[0] - running[i]) < running[i]
+            else:
+                stays = core[i] > 0 or (2 * running[i] > running[0] and within[0] == within[i] + around[i]) or (doubt == "header" and titled[i] > 0 and page.tags[above] not in ("html", "body"))
+            dropped[i] = not stays
+    page.blocks = [b for b in page.blocks if not dropped[b[0]]]
+    return page
 
 
 def read_page(html: str) -> Page:
@@ -104,9 +163,12 @@ def read_page(html: str) -> Page:
         above = stack[-1][1]
         if not silent:
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(mark[4])}
-            if _is_aside(tag, " ".join(names.values()), "hidden" in names, page.paths[above]):
+            if "hidden" in names or tag in ASIDE_TAGS:
                 silent = len(stack)
             else:
+                doubt = _doubt(tag, " ".join(names.values()), page.paths[above])
+                if doubt:
+                    page.doubts[len(page.paths)] = doubt
                 kind = ".".join([tag, *sorted(re.sub(r"\d+", "", names.get("class", "")).split())])
                 page.paths.append(f"{page.paths[above]}/{kind}")
                 page.parents.append(above)
@@ -115,7 +177,7 @@ def read_page(html: str) -> Page:
     if not silent:
         pieces.append(html[at:])
     end_block()
-    return page
+    return _without_asides(page)
 
 
 def container_scores(page: Page) -> list[float]:
@@ -128,14 +190,6 @@ def container_scores(page: Page) -> list[float]:
     return scores
 
 
-def _totals(page: Page, own: list[int]) -> list[int]:
-    """For each container the sum over itself and all its parts."""
-    totals = own.copy()
-    for i in range(len(totals) - 1, 0, -1):
-        totals[page.parents[i]] += totals[i]
-    return totals
-
-
 def widened(page: Page, at: int) -> int:
     """The widest container around `at` in which the text goes on.
 

@@ -116,6 +116,17 @@ def test_main_text_takes_the_whole_article_around_its_longest_part():
     assert _own_text(f"<body><main><article>{long}</article><article>{short}</article></main><div>All rights reserved</div>") == [long_text]
 
 
+def test_main_text_survives_names_that_only_sound_like_asides():
+    long, talk = ("Long words. " * 250).strip(), ("I think so too. " * 400).strip()
+    assert _own_text(f'<body><div class="content has-sidebar"><h1>Head</h1><p>{long}</div>') == ["Head", long]
+    assert _own_text(f'<body><div class="sidebar layout"><article><p>{long}</article></div><div class=sidebar>Also here</div>') == [long]
+    assert _own_text(f'<body><div class=widget><p>{long}</div><div class=ad>Buy</div>') == [long]
+    assert _own_text(f'<body><div class=post><div class="entry-header"><h1>Head</h1></div><div class=text>{long}</div></div>') == ["Head", long]
+    assert _own_text(f'<body><form action=/><div class=menu>Home</div><h1>Head</h1><p>{long}</form>') == ["Head", long]
+    assert _own_text(f"<body><div class=ad>{'Buy this. ' * 9}</div><article><h1>Head</h1><p>Brief news today.</article>") == ["Head", "Brief news today."]
+    assert _own_text(f'<body><article><p>{long}</article><div id=comments>{talk}</div><form>Your name</form>') == [long]
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [list(map(float, v)) for v in rng.standard_normal((900, 12)) * rng.random((900, 1))] + [[1.0] * 12] * 300
