@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -190,13 +190,14 @@ def container_scores(page: Page) -> list[float]:
     return scores
 
 
-def widened(page: Page, at: int) -> int:
+def widened(page: Page, at: int, known: Collection[str] = ()) -> int:
     """The widest container around `at` in which the text goes on.
 
     An article is taken whole if most of it is running text. Any other container is taken if most
     of what it adds is: sentences and headings, and what stands in it directly. Once an article is
     reached, other articles count against a wider container. The body adds notices more often than
-    text, so it must add its own main heading or a tenth of the text.
+    text, so it must add its own main heading or a tenth of the text. With `known` paths it must
+    be one of them.
     """
     count = len(page.paths)
     size, plain, prose, direct, titled = [0] * count, [0] * count, [0] * count, [0] * count, [False] * count
@@ -225,7 +226,7 @@ def widened(page: Page, at: int) -> int:
         elif tag == "main" and not in_main:
             wider = 2 * (plain[above] - plain[at]) > rest
         elif tag in ("html", "body"):
-            wider = not in_main and 2 * added > rest and (titled[above] or 10 * added >= prose[at])
+            wider = not in_main and (not known or page.paths[above] in known) and 2 * added > rest and (titled[above] or 10 * added >= prose[at])
         else:
             wider = 2 * added > rest
         if wider:
@@ -236,24 +237,39 @@ def widened(page: Page, at: int) -> int:
     return at
 
 
-def best_container(page: Page) -> int:
+def own_container(page: Page) -> int:
     """The container that holds the main text as far as the page itself shows."""
     scores = container_scores(page)
     return widened(page, scores.index(max(scores)))
 
 
-def main_text(page: Page, path: str | None) -> str:
-    """The blocks below `path`, joined by blank lines; by the page's own best container if it has none."""
+def _below(page: Page, chosen: Collection[int]) -> list[tuple[int, str, int, int]]:
+    """The blocks within the chosen containers."""
     inside = [False] * len(page.paths)
-    for chosen in (path, None):
-        if chosen is None:
-            best = best_container(page)
-        for i, own in enumerate(page.paths):
-            inside[i] = (own == chosen if chosen is not None else i == best) or (i > 0 and inside[page.parents[i]])
-        blocks = [text for container, text, *_ in page.blocks if inside[container]]
-        if blocks:
-            return "\n\n".join(blocks)
-    return ""
+    for i in range(len(inside)):
+        inside[i] = i in chosen or (i > 0 and inside[page.parents[i]])
+    return [block for block in page.blocks if inside[block[0]]]
+
+
+def _main_blocks(page: Page, known: Collection[str]) -> list[tuple[int, str, int, int]]:
+    own = _below(page, {own_container(page)})
+    scores = container_scores(page)
+    found = [i for i, path in enumerate(page.paths) if path in known and scores[i] > 0]
+    if not found:
+        return own
+    path = page.paths[widened(page, max(found, key=lambda i: (scores[i], -i)), known)]
+    usual = _below(page, {i for i, other in enumerate(page.paths) if other == path})
+    running = [sum(max(0, len(text) - 2 * linked) for _, text, linked, _ in blocks) for blocks in (own, usual)]
+    return own if running[0] > 3 * running[1] else usual
+
+
+def main_text(page: Page, known: Collection[str] = ()) -> str:
+    """The blocks of the main text, joined by blank lines.
+
+    Of the `known` paths, those of the page's host, the one that scores best on this page is taken.
+    The page's own best container goes first if it holds three times as much running text.
+    """
+    return "\n\n".join(text for _, text, *_ in _main_blocks(page, known))
 
 
 def url_host(url: Column) -> Column:
@@ -262,7 +278,7 @@ def url_host(url: Column) -> Column:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """The path that holds the main text on most pages of each host: `host`, `path`."""
+    """The paths that hold the main text on a twentieth or more of each host's pages: `host`, `known`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -270,33 +286,36 @@ def host_paths(pages: DataFrame) -> DataFrame:
                 paths = []
                 for html in part.column("html").to_pylist():
                     page = read_page(html or "")
-                    paths.append(page.paths[best_container(page)] if page.blocks else None)
+                    paths.append(page.paths[own_container(page)] if page.blocks else None)
                 yield pa.RecordBatch.from_arrays([part.column("host"), pa.array(paths, pa.string())], ["host", "path"])
 
-    votes = pages.select("host", "html").mapInArrow(run, "host string, path string").where("path IS NOT NULL")
-    return votes.groupBy("host", "path").count().groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path"))
+    votes = pages.where("host <> ''").select("host", "html").mapInArrow(run, "host string, path string").where("path IS NOT NULL")
+    counted = votes.groupBy("host", "path").count()
+    total = counted.groupBy(F.col("host").alias("voter")).agg(F.sum("count").alias("total"))
+    supported = counted.join(total, F.col("host") == F.col("voter")).where("count * 20 >= total")
+    return supported.groupBy("host").agg(F.sort_array(F.collect_list("path")).alias("known"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """`page_id`, `url` and main `text` of every row of `pages`, which has also `html`.
 
     Each page votes for the path of the container that scores best, widened to all of the
-    article around it; the host's winning path
-    then says where the text is on all its pages. A page without that path, or with nothing
-    below it, uses its own best container. White space inside a block becomes one space, and
-    blocks are joined by a blank line.
+    article around it. The paths with a twentieth of a host's votes tell where its templates keep
+    the text; each page uses the one that scores best on it. A page with none of them, or with far
+    more text elsewhere, uses its own best container. White space inside a block becomes one
+    space, and blocks are joined by a blank line.
 
-    Null and empty pages give an empty text. Pages without a host vote together. Repeated
+    Null and empty pages give an empty text. Pages without a host go by their own containers. Repeated
     rows give a row each, an empty table an empty result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_blocks(batch, "html"):
-                texts = [main_text(read_page(h or ""), p) for h, p in zip(part.column("html").to_pylist(), part.column("path").to_pylist(), strict=True)]
+                texts = [main_text(read_page(h or ""), k or ()) for h, k in zip(part.column("html").to_pylist(), part.column("known").to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), url_host(F.col("url")).alias("host"))
     # One row per host. As a written table its size is known, so Spark broadcasts it only if it is small.
     winners = stored(host_paths(rows), "host-paths").withColumnRenamed("host", "named")
-    return rows.join(winners, F.col("host") == F.col("named"), "left").select("page_id", "url", "html", "path").mapInArrow(run, "page_id long, url string, text string")
+    return rows.join(winners, F.col("host") == F.col("named"), "left").select("page_id", "url", "html", "known").mapInArrow(run, "page_id long, url string, text string")

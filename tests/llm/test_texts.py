@@ -104,7 +104,7 @@ def test_main_text_of_pages(spark):
 
 
 def _own_text(html):
-    return main_text.main_text(main_text.read_page(html), None).split("\n\n")
+    return main_text.main_text(main_text.read_page(html)).split("\n\n")
 
 
 def test_main_text_takes_the_whole_article_around_its_longest_part():
@@ -127,6 +127,19 @@ def test_main_text_survives_names_that_only_sound_like_asides():
     assert _own_text(f'<body><article><p>{long}</article><div id=comments>{talk}</div><form>Your name</form>') == [long]
 
 
+def test_main_text_of_hosts_with_several_templates(spark):
+    long = ("Long words. " * 100).strip()
+    news = f"<body><div class=news>{long}</div>"
+    guide = f"<body><div class=news>Read our news.</div><div class=guide>{long} Guide.</div>"
+    lone = f"<body><div class=news>Read our news.</div><div class=lone>{long} Lone.</div>"
+    rows = [(i, "https://a.example/", news) for i in range(60)] + [(i, "https://a.example/", guide) for i in range(60, 80)] + [(80, "https://a.example/", lone)]
+    rows += [(i, None, news) for i in range(81, 90)] + [(90, None, "<body><div class=news>Read our news, every day.</div><div class=x>Some more words than there.</div>")]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[i] for i in (*range(60), *range(81, 90))} == {long}
+    assert {got[i] for i in range(60, 80)} == {f"{long} Guide."}
+    assert (got[80], got[90]) == (f"{long} Lone.", "Some more words than there.")
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [list(map(float, v)) for v in rng.standard_normal((900, 12)) * rng.random((900, 1))] + [[1.0] * 12] * 300
