@@ -181,6 +181,16 @@ def test_added_spans_keep_the_fixed_ones(spark):
     assert got[None].spans == got[1001].spans == []
 
 
+def test_common_national_numbers_are_found(spark):
+    # Made-up numbers; most are written in a way that the fixed patterns miss.
+    rows = [(i, f"ask for +1 743 555 {1000 + i} today") for i in range(60)]
+    rows += [(i, f"ask for 743-555-{1000 + i} today") for i in range(60, 600)]
+    rows += [(i, f"it came on 2024-0{i % 9 + 1}-1{i % 10} 10:30 with order 743-555-{1000 + i}") for i in range(600, 700)]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == [("phone", 8, 20)] for i in range(60, 600))
+    assert all(got[i] == [] for i in range(600, 700))
+
+
 def test_pipeline_runs_over_a_folder(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     rows = corpus_pipeline.run(spark, folder)
