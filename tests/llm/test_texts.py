@@ -186,9 +186,29 @@ def test_common_national_numbers_are_found(spark):
     rows = [(i, f"ask for +1 743 555 {1000 + i} today") for i in range(60)]
     rows += [(i, f"ask for 743-555-{1000 + i} today") for i in range(60, 600)]
     rows += [(i, f"it came on 2024-0{i % 9 + 1}-1{i % 10} 10:30 with order 743-555-{1000 + i}") for i in range(600, 700)]
+    rows += [(700, "the key is e3b3ed3cc8548923d6 and a7435553824f")]
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(got[i] == [("phone", 8, 20)] for i in range(60, 600))
-    assert all(got[i] == [] for i in range(600, 700))
+    assert all(got[i] == [] for i in range(600, 701))
+
+
+def test_every_rewritten_form_is_a_candidate():
+    # Made-up addresses and numbers.
+    for kind, found in ((0, "jo.x@mail.example"), (1, "10.0.0.5"), (1, "192.168.100.200"), (2, "4111111111111111"), (2, "378282246310005"), (3, "+1 743 555 3824")):
+        for turn in range(6):
+            other, real = personal_data._rewritten(kind, found, turn)
+            for written in (other, other.upper()) if real else ():
+                assert (kind, 4, 4 + len(written)) in personal_data.candidates(f"see {written}, thanks", [])
+    two = "743-555-3824 / 743-555-3825"
+    assert {(3, 0, 12), (3, 15, 27)} <= set(personal_data.candidates(two, []))
+
+
+def test_spaced_card_and_address_are_found(spark):
+    # Made-up numbers.
+    rows = [(i, f"paid by card 4111111111111111 from host 10.{i % 9}.0.{i % 250} by jo{i}@mail.example") for i in range(600)]
+    rows += [(1000, "paid by card 4111 - 1111 - 1111 - 1111 today"), (1001, "came from host 10 . 0 . 0 . 5 today"), (1002, "by jo.x (AT) mail.example")]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[1000], got[1001], got[1002]) == ([("card", 13, 38)], [("ip", 15, 29)], [("email", 3, 25)])
 
 
 def test_pipeline_runs_over_a_folder(spark, data_dir):
