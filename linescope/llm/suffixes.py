@@ -134,8 +134,9 @@ def _slices(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 place = np.array([s[0] for s in strings])
                 words = np.frombuffer(b"".join(s[2] + b"\0" * 6 for s in strings), dtype="<i8").reshape(-1, 7)
                 known = first_in_batch(place, words) < place
-                keys = _BYTES[:7].view(np.int64)
-                rows += [(p, i, k, h, b"" if k else s) for (p, i, s), k, h in zip(strings, known.tolist(), (words * keys).sum(axis=1).tolist(), strict=True)]
+                # Settled strings are dealt out by a key of their own.
+                keys = np.where(known, place * 31 + np.array([s[1] for s in strings]), (words * _BYTES[:7].view(np.int64)).sum(axis=1))
+                rows += [(p, i, k, h, b"" if k else s) for (p, i, s), k, h in zip(strings, known.tolist(), keys.tolist(), strict=True)]
             columns = zip(*rows, strict=True) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.binary()), strict=True)], fields)
 

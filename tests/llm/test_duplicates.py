@@ -108,6 +108,14 @@ def test_repeated_strings_match_brute_force(spark, crowded_runs):
         assert (got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) == (cut.sum(), (cut[1:] & ~cut[:-1]).sum(), kept)
 
 
+def test_a_string_of_very_many_documents_makes_no_large_group(spark):
+    texts = spark.createDataFrame([(i, bytearray(b"x" * 25 + b"y" * 25)) for i in range(400)], "place long, body binary").repartition(2)
+    wanted = texts.selectExpr("place", "0 AS start", "1 AS count", "7L AS gram", "true AS crowded")
+    slices = suffixes._slices(texts, wanted)
+    assert slices.count() == 400 and max(r["count"] for r in slices.groupBy("key").count().collect()) <= 20
+    assert suffixes._matches(slices).count() == 399
+
+
 @pytest.mark.parametrize("operator", [suffixes.without_repeated_strings, chunks.without_repeated_passages])
 def test_cutting_odd_rows(spark, odd, operator):
     rows = operator(odd).collect()
