@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linescope.llm import chunks, exact, main_text, mixing, neighbours, personal_data, pieces, quality, simhash, suffixes
+from linescope.llm import chunks, clusters, exact, main_text, mixing, neighbours, personal_data, pieces, quality, simhash, suffixes, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,6 +109,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(_table(spark, folder, "embeddings"), "vec_id % 20 = 0", count=20)
 
 
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector after ten rounds with eight centroids, and a digest of its centroid."""
+    found = clusters.cluster_vectors(_table(spark, folder, "embeddings"), clusters=8, rounds=10)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The size and token count of every document, and whether it is longer than a context of 4096 tokens."""
+    counts = token_counts.count_tokens(_table(spark, folder, "documents"), piece_model())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in every document: counts and a digest of fixed patterns, and all spans."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
