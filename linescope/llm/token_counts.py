@@ -8,6 +8,7 @@ distinct word is split once for the whole table, and documents only sum numbers.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -21,29 +22,35 @@ from pyspark.sql import functions as F
 
 from linescope.llm.blocks import row_blocks
 from linescope.llm.pieces import SPACE, PieceModel
-from linescope.session import stored
 
-#: Text bytes whose documents share one row per word. A longer text has a block of its own.
+#: Text bytes whose documents share one entry per word. A longer text has a block of its own.
 TALLY_BYTES = 8 << 20
-TALLY_SCHEMA = "block long, word string, docs array<int>, counts array<int>, doc_ids array<long>, sizes array<long>"
+#: Parts of the vocabulary. A task holds the distinct words of one part at a time.
+SHARES = 4096
+TALLY_SCHEMA = "block long, share int, words string, spreads array<int>, docs array<int>, counts array<int>, doc_ids array<long>, sizes array<long>"
+TOKEN_SCHEMA = "block long, docs array<int>, tokens array<long>, doc_ids array<long>, sizes array<long>"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
 
 
 def word_tallies(docs: DataFrame) -> DataFrame:
     """How often each document has each word, in blocks of documents.
 
-    A row holds a word of a block, the places in the block of the documents with that word, and
-    its count in each. One row per block has no word: it lists the doc_ids and UTF-8 sizes of all
-    documents of the block, those without any word included.
+    A row holds the words of a block that fall into one share of the vocabulary, joined by
+    spaces, which no word has, since spaces became marks. `spreads` says in how many documents each word is;
+    `docs` and `counts` list these documents, by their place in the block, and how often they
+    have it. One more row per block, without a share, lists the doc_ids and UTF-8 sizes of all
+    its documents.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task's blocks are numbered within its partition. The tallies are written once, so
-        # that a repeated task can't mix its numbers with those of an earlier attempt.
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in row_blocks(batch, "text", TALLY_BYTES):
@@ -56,21 +63,35 @@ def word_tallies(docs: DataFrame) -> DataFrame:
 def _tally(block: int, part: pa.RecordBatch) -> pa.RecordBatch:
     texts = [t or "" for t in part.column("text").to_pylist()]
     numbers: dict[str, int] = {}
-    pairs, counts = [], []
+    found_in, found, counts = [], [], []
     for i, text in enumerate(texts):
         if text:
-            found = Counter(_WORD.findall(SPACE + text.replace(" ", SPACE)))
-            pairs.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.int64, len(found)) * len(texts) + i)
-            counts.append(np.fromiter(found.values(), np.int64, len(found)))
-    pair, count = (np.concatenate([np.empty(0, np.int64), *c]) for c in (pairs, counts))
-    order = np.argsort(pair)
-    word, doc = np.divmod(pair[order], len(texts))
-    ends = np.append(np.searchsorted(word, np.arange(len(numbers) + 1)), len(word))
+            tally = Counter(_WORD.findall(SPACE + text.replace(" ", SPACE)))
+            found_in.append((i, len(tally)))
+            found.extend(numbers.setdefault(w, len(numbers)) for w in tally)
+            counts.extend(tally.values())
+    shares = np.fromiter((zlib.crc32(w.encode()) % SHARES for w in numbers), np.int64, len(numbers))
+    by_share = np.argsort(shares, kind="stable")
+    place = np.empty(len(numbers), np.int64)
+    place[by_share] = np.arange(len(numbers))
+    word = place[np.array(found, np.int64)]
+    doc = np.repeat(*np.array(found_in, np.int64).reshape(-1, 2).T)
+    order = np.argsort(word, kind="stable")
+    spread = np.bincount(word, minlength=len(numbers))
+    share, first = np.unique(shares[by_share], return_index=True)
+    names = list(numbers)
+    ends = [*first.tolist(), len(names)]
+    words = [" ".join([names[k] for k in by_share[a:b].tolist()]) for a, b in zip(ends, ends[1:], strict=False)]
+    word_ends = np.append(ends, len(names))
+    pair_ends = np.append(0, np.cumsum(spread))[word_ends]
+    nothing = pa.nulls(len(words), pa.list_(pa.int64()))
     sizes = [len(t.encode()) for t in texts]
-    nothing = pa.nulls(len(numbers), pa.list_(pa.int64()))
-    about = [pa.concat_arrays([nothing, pa.array([c], pa.list_(pa.int64()))]) for c in (part.column("doc_id").to_pylist(), sizes)]
-    words = pa.array([*numbers, None], pa.string())
-    return pa.RecordBatch.from_arrays([pa.array(np.full(len(words), block)), words, _lists(doc, ends), _lists(count[order], ends), *about], ["block", "word", "docs", "counts", "doc_ids", "sizes"])
+    about = [pa.concat_arrays([nothing, pa.array([c], nothing.type)]) for c in (part.column("doc_id").to_pylist(), sizes)]
+    columns = [
+        pa.array(np.full(len(words) + 1, block)), pa.array([*share.tolist(), None], pa.int32()), pa.array([*words, None], pa.string()),
+        _lists(spread, word_ends, pa.int32()), _lists(doc[order], pair_ends, pa.int32()), _lists(np.array(counts)[order] if counts else [], pair_ends, pa.int32()),
+    ]
+    return pa.RecordBatch.from_arrays([*columns, *about], _names(TALLY_SCHEMA))
 
 
 def piece_counts(model: PieceModel, words: list[str]) -> np.ndarray:
@@ -83,28 +104,43 @@ def piece_counts(model: PieceModel, words: list[str]) -> np.ndarray:
     return np.add.reduceat(ids, np.cumsum(lengths) - lengths)
 
 
-def word_pieces(words: DataFrame, model: bytes) -> DataFrame:
-    """Every `word` with its number of `pieces`."""
+def tallied_tokens(tallies: DataFrame, model: bytes) -> DataFrame:
+    """The tallies with tokens in place of words: what each share adds to the documents of a block.
+
+    A share of the vocabulary comes to one task, one share after the other, and each distinct
+    word is split where it is first met.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = PieceModel(model)
+        known: dict[str, int] = {}
         for batch in batches:
-            for part in row_blocks(batch, "word"):
-                pieces = piece_counts(tables, part.column("word").to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(pieces)], ["word", "pieces"])
-
-    return words.select("word").mapInArrow(run, "word string, pieces long")
+            for part in row_blocks(batch, "words"):
+                shares = part.column("share").to_pylist()
+                rows = [w.split(" ") if w else [] for w in part.column("words").to_pylist()]
+                new = list(dict.fromkeys(w for w in chain.from_iterable(rows) if w not in known))
+                known.update(zip(new, piece_counts(tables, new).tolist(), strict=True))
+                pieces = np.fromiter(map(known.__getitem__, chain.from_iterable(rows)), np.int64)
+                docs, counts = part.column("docs"), part.column("counts").flatten().to_numpy()
+                tokens = counts * np.repeat(pieces, part.column("spreads").flatten().to_numpy())
+                ends = np.append(0, np.cumsum(pc.list_value_length(docs).to_numpy()))
+                columns = [part.column("block"), docs, _lists(tokens, ends, pa.int64()), part.column("doc_ids"), part.column("sizes")]
+                yield pa.RecordBatch.from_arrays(columns, _names(TOKEN_SCHEMA))
+                if shares[0] != shares[-1]:
+                    # The words of earlier shares don't come back; all of the last one's are in this part.
+                    known = {w: known[w] for share, words in zip(shares, rows, strict=True) if share == shares[-1] for w in words}
+
+    return tallies.repartition("share").sortWithinPartitions("share").mapInArrow(run, TOKEN_SCHEMA)
 
 
 def _summed(block: pa.Table) -> pa.Table:
-    """The documents of one block with the pieces of all their words."""
-    about = block.filter(pc.is_valid(block["doc_ids"])).combine_chunks()
-    doc_ids, sizes = (about[c].chunk(0).flatten() for c in ("doc_ids", "sizes"))
-    lengths = pc.list_value_length(block["docs"]).to_numpy()
-    docs, counts = (pc.list_flatten(block[c]).to_numpy() for c in ("docs", "counts"))
-    tokens = np.zeros(len(doc_ids), np.int64)
-    np.add.at(tokens, docs, counts * np.repeat(block["pieces"].to_numpy(), lengths))
-    return pa.table({"doc_id": doc_ids, "n_bytes": sizes, "n_tokens": tokens})
+    """The documents of one block with the tokens of all their words."""
+    about = block.filter(pc.is_valid(block["doc_ids"]))
+    doc_ids, sizes = (pc.list_flatten(about[c]) for c in ("doc_ids", "sizes"))
+    docs, tokens = (pc.list_flatten(block[c]).to_numpy() for c in ("docs", "tokens"))
+    sums = np.zeros(len(doc_ids), np.int64)
+    np.add.at(sums, docs, tokens)
+    return pa.table({"doc_id": doc_ids, "n_bytes": sizes, "n_tokens": sums})
 
 
 def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
@@ -114,12 +150,9 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     that the sentencepiece library gives, without begin or end marks. Null and empty texts have
     no tokens; rows that repeat a doc_id or have none give a row each. Other columns are ignored.
 
-    A very common word has one row per block of documents rather than one per document; beyond
-    that, Spark's adaptive execution splits the join where one word holds too much.
+    However common a word is, it has one entry per block of documents, so no task receives it
+    from every document. Blocks are numbered within partitions: pass a table that was read from
+    storage, whose partitions stay the same when a lost task is repeated.
     """
-    tallies = stored(word_tallies(docs), "word-tallies")
-    words = tallies.where("word is not null")
-    pieces = word_pieces(words.select("word").distinct(), model)
-    sized = words.join(pieces, "word").select("block", "pieces", "docs", "counts", "doc_ids", "sizes")
-    about = tallies.where("word is null").select("block", F.lit(0).cast("long").alias("pieces"), "docs", "counts", "doc_ids", "sizes")
-    return sized.unionByName(about).groupBy("block").applyInArrow(_summed, "doc_id long, n_bytes long, n_tokens long")
+    tokens = tallied_tokens(word_tallies(docs), model)
+    return tokens.groupBy("block").applyInArrow(_summed, "doc_id long, n_bytes long, n_tokens long")
