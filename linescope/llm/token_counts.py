@@ -25,10 +25,12 @@ from linescope.llm.pieces import SPACE, PieceModel
 
 #: Text bytes whose documents share one entry per word. A longer text has a block of its own.
 TALLY_BYTES = 8 << 20
+#: Most documents of a block, so that a short holds their places.
+TALLY_DOCS = 1 << 15
 #: Parts of the vocabulary. A task holds the distinct words of one part at a time.
 SHARES = 4096
-TALLY_SCHEMA = "block long, share int, words string, spreads array<int>, docs array<int>, counts array<int>, doc_ids array<long>, sizes array<long>"
-TOKEN_SCHEMA = "block long, docs array<int>, tokens array<long>, doc_ids array<long>, sizes array<long>"
+TALLY_SCHEMA = "block long, share int, words string, spreads array<int>, docs array<smallint>, counts array<int>, doc_ids array<long>, sizes array<long>"
+TOKEN_SCHEMA = "block long, docs array<smallint>, tokens array<int>, doc_ids array<long>, sizes array<long>"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
@@ -53,9 +55,10 @@ def word_tallies(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in row_blocks(batch, "text", TALLY_BYTES):
-                yield _tally(block, part)
-                block += 1
+            for some in (batch.slice(i, TALLY_DOCS) for i in range(0, batch.num_rows, TALLY_DOCS)):
+                for part in row_blocks(some, "text", TALLY_BYTES):
+                    yield _tally(block, part)
+                    block += 1
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, TALLY_SCHEMA)
 
@@ -89,7 +92,7 @@ def _tally(block: int, part: pa.RecordBatch) -> pa.RecordBatch:
     about = [pa.concat_arrays([nothing, pa.array([c], nothing.type)]) for c in (part.column("doc_id").to_pylist(), sizes)]
     columns = [
         pa.array(np.full(len(words) + 1, block)), pa.array([*share.tolist(), None], pa.int32()), pa.array([*words, None], pa.string()),
-        _lists(spread, word_ends, pa.int32()), _lists(doc[order], pair_ends, pa.int32()), _lists(np.array(counts)[order] if counts else [], pair_ends, pa.int32()),
+        _lists(spread, word_ends, pa.int32()), _lists(doc[order], pair_ends, pa.int16()), _lists(np.array(counts)[order] if counts else [], pair_ends, pa.int32()),
     ]
     return pa.RecordBatch.from_arrays([*columns, *about], _names(TALLY_SCHEMA))
 
@@ -124,7 +127,7 @@ def tallied_tokens(tallies: DataFrame, model: bytes) -> DataFrame:
                 docs, counts = part.column("docs"), part.column("counts").flatten().to_numpy()
                 tokens = counts * np.repeat(pieces, part.column("spreads").flatten().to_numpy())
                 ends = np.append(0, np.cumsum(pc.list_value_length(docs).to_numpy()))
-                columns = [part.column("block"), docs, _lists(tokens, ends, pa.int64()), part.column("doc_ids"), part.column("sizes")]
+                columns = [part.column("block"), docs, _lists(tokens, ends, pa.int32()), part.column("doc_ids"), part.column("sizes")]
                 yield pa.RecordBatch.from_arrays(columns, _names(TOKEN_SCHEMA))
                 if shares[0] != shares[-1]:
                     # The words of earlier shares don't come back; all of the last one's are in this part.
