@@ -45,8 +45,8 @@ def _lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.ListAr
 def word_tallies(docs: DataFrame) -> DataFrame:
     """How often each document has each word, in blocks of documents.
 
-    A row holds the words of a block that fall into one share of the vocabulary, joined by
-    spaces, which no word has, since spaces became marks. `spreads` says in how many documents each word is;
+    A row holds the words of a block that fall into one share of the vocabulary. They are joined
+    by spaces in place of their first space mark; other spaces can't occur. `spreads` says in how many documents each word is;
     `docs` and `counts` list these documents, by their place in the block, and how often they
     have it. One more row per block, without a share, lists the doc_ids and UTF-8 sizes of all
     its documents.
@@ -84,7 +84,7 @@ def _tally(block: int, part: pa.RecordBatch) -> pa.RecordBatch:
     share, first = np.unique(shares[by_share], return_index=True)
     names = list(numbers)
     ends = [*first.tolist(), len(names)]
-    words = [" ".join([names[k] for k in by_share[a:b].tolist()]) for a, b in zip(ends, ends[1:], strict=False)]
+    words = [" ".join([names[k][1:] for k in by_share[a:b].tolist()]) for a, b in zip(ends, ends[1:], strict=False)]
     word_ends = np.append(ends, len(names))
     pair_ends = np.append(0, np.cumsum(spread))[word_ends]
     nothing = pa.nulls(len(words), pa.list_(pa.int64()))
@@ -120,7 +120,7 @@ def tallied_tokens(tallies: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for part in row_blocks(batch, "words"):
                 shares = part.column("share").to_pylist()
-                rows = [w.split(" ") if w else [] for w in part.column("words").to_pylist()]
+                rows = [[] if w is None else [SPACE + x for x in w.split(" ")] for w in part.column("words").to_pylist()]
                 new = list(dict.fromkeys(w for w in chain.from_iterable(rows) if w not in known))
                 known.update(zip(new, piece_counts(tables, new).tolist(), strict=True))
                 pieces = np.fromiter(map(known.__getitem__, chain.from_iterable(rows)), np.int64)
