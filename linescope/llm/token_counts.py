@@ -49,7 +49,7 @@ def word_tallies(docs: DataFrame) -> DataFrame:
     by spaces in place of their first space mark; other spaces can't occur. `spreads` says in how many documents each word is;
     `docs` and `counts` list these documents, by their place in the block, and how often they
     have it. One more row per block, without a share, lists the doc_ids and UTF-8 sizes of all
-    its documents.
+    its documents; its `counts` are their numbers of words.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,14 +85,16 @@ def _tally(block: int, part: pa.RecordBatch) -> pa.RecordBatch:
     names = list(numbers)
     ends = [*first.tolist(), len(names)]
     words = [" ".join([names[k][1:] for k in by_share[a:b].tolist()]) for a, b in zip(ends, ends[1:], strict=False)]
-    word_ends = np.append(ends, len(names))
-    pair_ends = np.append(0, np.cumsum(spread))[word_ends]
+    pair_ends = np.append(0, np.cumsum(spread))[ends]
+    totals = np.bincount(doc, weights=np.array(counts), minlength=len(texts)).astype(np.int64) if counts else np.zeros(len(texts), np.int64)
     nothing = pa.nulls(len(words), pa.list_(pa.int64()))
     sizes = [len(t.encode()) for t in texts]
     about = [pa.concat_arrays([nothing, pa.array([c], nothing.type)]) for c in (part.column("doc_id").to_pylist(), sizes)]
     columns = [
         pa.array(np.full(len(words) + 1, block)), pa.array([*share.tolist(), None], pa.int32()), pa.array([*words, None], pa.string()),
-        _lists(spread, word_ends, pa.int32()), _lists(doc[order], pair_ends, pa.int16()), _lists(np.array(counts)[order] if counts else [], pair_ends, pa.int32()),
+        _lists(np.append(spread, len(texts)), np.append(ends, len(names) + 1), pa.int32()),
+        _lists(np.append(doc[order], np.arange(len(texts))), np.append(pair_ends, len(word) + len(texts)), pa.int16()),
+        _lists(np.append(np.array(counts, np.int64)[order], totals), np.append(pair_ends, len(word) + len(texts)), pa.int32()),
     ]
     return pa.RecordBatch.from_arrays([*columns, *about], _names(TALLY_SCHEMA))
 
@@ -110,24 +112,31 @@ def piece_counts(model: PieceModel, words: list[str]) -> np.ndarray:
 def tallied_tokens(tallies: DataFrame, model: bytes) -> DataFrame:
     """The tallies with tokens in place of words: what each share adds to the documents of a block.
 
+    Every word is one token at least, so the row without a share adds a document's words, and the
+    others only add pieces beyond the first. Most frequent words have none and send nothing on.
+
     A share of the vocabulary comes to one task, one share after the other, and each distinct
     word is split where it is first met.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = PieceModel(model)
-        known: dict[str, int] = {}
+        # Pieces of each word beyond the first; None stands for the first pieces of all words.
+        known: dict[str | None, int] = {}
         for batch in batches:
             for part in row_blocks(batch, "words"):
                 shares = part.column("share").to_pylist()
-                rows = [[] if w is None else [SPACE + x for x in w.split(" ")] for w in part.column("words").to_pylist()]
+                known[None] = 1
+                rows = [[None] if w is None else [SPACE + x for x in w.split(" ")] for w in part.column("words").to_pylist()]
                 new = list(dict.fromkeys(w for w in chain.from_iterable(rows) if w not in known))
-                known.update(zip(new, piece_counts(tables, new).tolist(), strict=True))
+                known.update(zip(new, (piece_counts(tables, new) - 1).tolist(), strict=True))
                 pieces = np.fromiter(map(known.__getitem__, chain.from_iterable(rows)), np.int64)
-                docs, counts = part.column("docs"), part.column("counts").flatten().to_numpy()
+                docs, counts = (part.column(c).flatten().to_numpy() for c in ("docs", "counts"))
                 tokens = counts * np.repeat(pieces, part.column("spreads").flatten().to_numpy())
-                ends = np.append(0, np.cumsum(pc.list_value_length(docs).to_numpy()))
-                columns = [part.column("block"), docs, _lists(tokens, ends, pa.int32()), part.column("doc_ids"), part.column("sizes")]
+                row = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("docs")).to_numpy())
+                more = tokens > 0
+                ends = np.append(0, np.cumsum(np.bincount(row[more], minlength=part.num_rows)))
+                columns = [part.column("block"), _lists(docs[more], ends, pa.int16()), _lists(tokens[more], ends, pa.int32()), part.column("doc_ids"), part.column("sizes")]
                 yield pa.RecordBatch.from_arrays(columns, _names(TOKEN_SCHEMA))
                 if shares[0] != shares[-1]:
                     # The words of earlier shares don't come back; all of the last one's are in this part.

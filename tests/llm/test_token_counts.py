@@ -29,4 +29,4 @@ def test_a_word_of_a_block_has_one_entry(spark):
     docs = spark.createDataFrame([(i, "one two two", "") for i in range(50)], "doc_id long, text string, word string").coalesce(1)
     rows = {r.words: (r.spreads, r.docs, r.counts) for r in token_counts.word_tallies(docs).collect()}
     every = list(range(50))
-    assert rows == {"one": ([50], every, [1] * 50), "two": ([50], every, [2] * 50), None: ([], [], [])}
+    assert rows == {"one": ([50], every, [1] * 50), "two": ([50], every, [2] * 50), None: ([50], every, [3] * 50)}
