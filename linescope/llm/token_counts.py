@@ -28,7 +28,7 @@ TALLY_BYTES = 8 << 20
 #: Most documents of a block, so that a short holds their places.
 TALLY_DOCS = 1 << 15
 #: Parts of the vocabulary. A task holds the distinct words of one part at a time.
-SHARES = 4096
+SHARES = 1024
 TALLY_SCHEMA = "block long, share int, words string, spreads array<int>, docs array<smallint>, counts array<int>, doc_ids array<long>, sizes array<long>"
 TOKEN_SCHEMA = "block long, docs array<smallint>, tokens array<int>, doc_ids array<long>, sizes array<long>"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -57,13 +57,13 @@ def word_tallies(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for some in (batch.slice(i, TALLY_DOCS) for i in range(0, batch.num_rows, TALLY_DOCS)):
                 for part in row_blocks(some, "text", TALLY_BYTES):
-                    yield _tally(block, part)
+                    yield _tally(block, part, SHARES)
                     block += 1
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, TALLY_SCHEMA)
 
 
-def _tally(block: int, part: pa.RecordBatch) -> pa.RecordBatch:
+def _tally(block: int, part: pa.RecordBatch, parts: int) -> pa.RecordBatch:
     texts = [t or "" for t in part.column("text").to_pylist()]
     numbers: dict[str, int] = {}
     found_in, found, counts = [], [], []
@@ -73,7 +73,7 @@ def _tally(block: int, part: pa.RecordBatch) -> pa.RecordBatch:
             found_in.append((i, len(tally)))
             found.extend(numbers.setdefault(w, len(numbers)) for w in tally)
             counts.extend(tally.values())
-    shares = np.fromiter((zlib.crc32(w.encode()) % SHARES for w in numbers), np.int64, len(numbers))
+    shares = np.fromiter((zlib.crc32(w.encode()) % parts for w in numbers), np.int64, len(numbers))
     by_share = np.argsort(shares, kind="stable")
     place = np.empty(len(numbers), np.int64)
     place[by_share] = np.arange(len(numbers))
