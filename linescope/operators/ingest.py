@@ -61,6 +61,12 @@ def file_name_parts(log_files: DataFrame) -> DataFrame:
     return log_files.select("file_id", fn.alias("file_name"), names.file_ext(fn).alias("ext"))
 
 
+def is_log(member_path: str, is_dir: str) -> Column:
+    """Whether a member is a machine log: a file with a log's extension, outside resource-fork folders."""
+    path = F.col(member_path)
+    return ~F.col(is_dir) & ~path.contains("__MACOSX") & names.file_ext(names.file_name(path)).isin(*names.LOG_EXTENSIONS)
+
+
 def log_members(log_files: DataFrame) -> DataFrame:
     """Archive members that are machine logs: files with a CSV or spreadsheet extension.
 
@@ -70,13 +76,12 @@ def log_members(log_files: DataFrame) -> DataFrame:
     fn = names.file_name(F.col("member_path"))
     ext = names.file_ext(fn)
     return (
-        log_files.filter(~F.col("is_dir") & ~F.col("member_path").contains("__MACOSX"))
+        log_files.filter(is_log("member_path", "is_dir"))
         .select(
             "file_id", "archive", "member_path", "member_no", "uploaded_at", "sheet", "header",
             fn.alias("file_name"), ext.alias("ext"),
             names.machine_name(fn).alias("machine"),
         )
-        .filter(F.col("ext").isin(*names.LOG_EXTENSIONS))
     )
 
 

@@ -19,7 +19,7 @@ from linescope.operators import ingest as ingest_ops
 from linescope.operators import reports as report_ops
 from linescope.operators import targets as target_ops
 from linescope.operators import zones as zone_ops
-from linescope.plans import readings_store
+from linescope.plans import readings_store, uploads
 from linescope.plans.pipeline import LinePipeline
 from linescope.sources import export, tables, target_store
 from linescope.session import broadcast_if, fresh_folder, row_bound, stored
@@ -109,6 +109,13 @@ def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
     return lines
 
 
+def ingest_zip_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the uploaded archives into a fresh readings store; return their readings."""
+    store = fresh_folder(spark, "uploads-store")
+    uploads.ingest_uploads(spark, tables.read_table(spark, folder, tables.ZIP_UPLOADS), store)
+    return uploads.uploaded_readings(spark, store)
+
+
 # -- timestamps and measures ---------------------------------------------------
 
 

@@ -2,9 +2,9 @@
 
 Archives land as two tables: `log_files`, one row per archive member with its header
 cells, and `log_rows`, one row per data line with its cells as text. Senders declare line
-counts in `log_line_counts`, one row per stretch of a member. The target tables
-are `target_master` (the stored master), `target_cells` (cells of uploaded workbooks)
-and `target_edits` (saved states of the editing grid).
+counts in `log_line_counts`, one row per stretch of a member. `zip_uploads` holds whole
+archives in bytes. The target tables are `target_master` (the stored master), `target_cells`
+(cells of uploaded workbooks) and `target_edits` (saved states of the editing grid).
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 LOG_FILES = "log_files"
 LOG_ROWS = "log_rows"
 LOG_LINE_COUNTS = "log_line_counts"
+ZIP_UPLOADS = "zip_uploads"
 TARGET_MASTER = "target_master"
 TARGET_CELLS = "target_cells"
 TARGET_EDITS = "target_edits"
