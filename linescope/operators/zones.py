@@ -58,6 +58,11 @@ def _capped(gap: Column, cap_us: int) -> Column:
     return F.when(gap <= F.lit(cap_us), gap)
 
 
+def is_running() -> Column:
+    """Whether a reading is running: its diameter, speed and screw RPM all exceed 0."""
+    return F.coalesce((F.col("diameter") > 0) & (F.col("speed") > 0) & (F.col("screw_rpm") > 0), F.lit(False))
+
+
 def chunk_scan(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> DataFrame:
     """Row-level ordered work inside each (file, time chunk).
 
@@ -81,10 +86,7 @@ def chunk_scan(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> Data
         F.when(first, F.lit(False)).otherwise(_differs(F.col(a), F.lag(a).over(wc))).alias(f"l_{f}")
         for a, f in zip(ATTRIBUTES, FLAG_NAMES)
     ]
-    running = F.coalesce(
-        (F.col("diameter") > 0) & (F.col("speed") > 0) & (F.col("screw_rpm") > 0), F.lit(False)
-    )
-    r = r.select("*", *flags, running.alias("running"), F.row_number().over(wc).alias("lseq"))
+    r = r.select("*", *flags, is_running().alias("running"), F.row_number().over(wc).alias("lseq"))
     local_changed = F.col("l_dia_changed") | F.col("l_op_changed") | F.col("l_cmp_changed") | F.col("l_thk_changed")
     r = r.withColumn("local_changed", local_changed).withColumn(
         "lzone",
@@ -240,11 +242,16 @@ class ZoneStats:
 
 def zone_stats(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> ZoneStats:
     """Segment readings into zones and compute every per-zone measure."""
+    return scan_stats(chunk_scan(readings, params), params)
+
+
+def scan_stats(scan: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> ZoneStats:
+    """The same from readings that `chunk_scan` has gone through."""
     cap_us = int(params.gap_cap_seconds * 1_000_000)
     # The run summary feeds several per-zone branches. It is checkpointed to the
     # cluster's checkpoint folder so the row-level pass runs once and a lost executor
     # never forces a recompute from the raw lines; it is small (a few rows per chunk).
-    groups = reliable_checkpoint(run_groups(chunk_scan(readings, params), params))
+    groups = reliable_checkpoint(run_groups(scan, params))
 
     run_chunks = _stitched(
         groups.filter(F.col("n_run") > 0).select(
@@ -423,43 +430,79 @@ def zoned_readings(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) ->
     return out, st
 
 
+@dataclass
+class SubsetReadings:
+    """The running readings of all zones with their gaps, and what the zones measure."""
+
+    rows: DataFrame  # one row per running reading of a zone that passes the row gate
+    measures: DataFrame  # one row per zone
+
+
+def subset_readings(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> SubsetReadings:
+    """Every running reading with the time since the one before it in each subset of its zone.
+
+    The subsets are the zone's running readings, those at its dominant RPM and those at its
+    dominant speed too; the gaps `running_gap_s`, `rpm_gap_s` and `speed_gap_s` are null outside
+    them and for their first reading. The readings are scanned and written once. What a gap across a
+    chunk edge needs is one time per zone and chunk, so it travels with the table of runs and
+    reaches the readings in a single join, spread over the chunks of a zone of any size.
+    """
+    scan = stored(chunk_scan(readings, params), "scanned-readings")
+    st = scan_stats(scan, params)
+    keys = ["file_id", "zone_id"]
+    measures = zone_measures(st)
+    dominant = measures.filter(has_running(params)).select(*keys, "dominant_rpm", "dominant_speed")
+    before = [
+        st.run_chunks.select(*keys, "chunk", F.col("prev_tmax").alias("run_prev")),
+        st.rpm_chunks.select(*keys, "chunk", F.col("rk").alias("dominant_rpm"), F.col("prev_tmax").alias("rpm_prev")),
+        st.speed_chunks.select(
+            *keys, "chunk", F.col("rk").alias("dominant_rpm"), F.col("sk").alias("dominant_speed"), F.col("prev_tmax").alias("speed_prev")
+        ),
+    ]
+    runs = st.groups.select(*keys, "chunk", "lzone", "chunk_base").join(dominant, keys)
+    for times in before:
+        runs = runs.join(times, [c for c in times.columns if not c.endswith("_prev")], "left")
+    rows = scan.filter("running").join(runs, ["file_id", "chunk", "lzone"])
+    in_rpm = F.col("int_rpm") == F.col("dominant_rpm")
+    in_speed = in_rpm & (F.col("int_speed") == F.col("dominant_speed"))
+
+    def seconds(local: str, prev: str) -> Column:
+        return (F.coalesce(F.col(local), F.col("ts_us") - F.col(prev)) / F.lit(1_000_000.0)).cast("double")
+
+    rows = rows.select(
+        *keys, "row_no", (F.col("chunk_base") + F.col("lseq")).cast("long").alias("seq"), "ts", "diameter", "screw_rpm", "speed",
+        in_rpm.alias("in_rpm"), in_speed.alias("in_speed"),
+        seconds("gap_run", "run_prev").alias("running_gap_s"),
+        F.when(in_rpm, seconds("gap_rpm", "rpm_prev")).alias("rpm_gap_s"),
+        F.when(in_speed, seconds("gap_speed", "speed_prev")).alias("speed_gap_s"),
+    )
+    return SubsetReadings(rows, measures)
+
+
 def reading_gaps(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> DataFrame:
     """Per running reading of a zone that passes the row gate: the gap, in seconds,
     to the previous reading of the running, dominant-RPM and dominant-speed subsets.
     """
-    rows, st = zoned_readings(readings, params)
-    keys = ["file_id", "zone_id"]
-    measures = zone_measures(st).filter(has_running(params)).select(
-        *keys, "dominant_rpm", "dominant_speed"
-    )
-    # Dominant values reach the readings through the per-run table, keyed by
-    # (file_id, chunk, lzone) like the readings themselves, so a zone of any size is
-    # spread over its chunks rather than joined in one task.
-    per_run = st.groups.select(*keys, "chunk", "lzone").join(measures, keys)
-    run = rows.filter(F.col("running")).join(
-        per_run.drop("zone_id"), ["file_id", "chunk", "lzone"]
-    )
-    run_prev = st.run_chunks.select(*keys, "chunk", F.col("prev_tmax").alias("run_prev"))
-    rpm_prev = st.rpm_chunks.select(*keys, F.col("rk").alias("int_rpm"), "chunk", F.col("prev_tmax").alias("rpm_prev"))
-    spd_prev = st.speed_chunks.select(
-        *keys, F.col("rk").alias("int_rpm"), F.col("sk").alias("int_speed"), "chunk",
-        F.col("prev_tmax").alias("spd_prev"),
-    )
-    j = (
-        run.join(run_prev, keys + ["chunk"], "left")
-        .join(rpm_prev, keys + ["int_rpm", "chunk"], "left")
-        .join(spd_prev, keys + ["int_rpm", "int_speed", "chunk"], "left")
+    return subset_readings(readings, params).rows.select(
+        "file_id", "zone_id", "row_no", "seq", "running_gap_s", "rpm_gap_s", "speed_gap_s"
     )
-    in_rpm = F.col("int_rpm") == F.col("dominant_rpm")
-    in_speed = in_rpm & (F.col("int_speed") == F.col("dominant_speed"))
-    ts = F.col("ts_us")
 
-    def secs(local: str, prev: str) -> Column:
-        return (F.coalesce(F.col(local), ts - F.col(prev)) / F.lit(1_000_000.0)).cast("double")
 
-    return j.select(
-        *keys, "row_no", "seq",
-        secs("gap_run", "run_prev").alias("running_gap_s"),
-        F.when(in_rpm, secs("gap_rpm", "rpm_prev")).alias("rpm_gap_s"),
-        F.when(in_speed, secs("gap_speed", "spd_prev")).alias("speed_gap_s"),
+def duration_readings(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> DataFrame:
+    """The readings behind each duration of every steady zone, one row per duration and reading.
+
+    `measure` names the duration, `gap_s` is the time since the previous reading of the same
+    subset, and `counted` says whether that time is part of the duration.
+    """
+    found = subset_readings(readings, params)
+    steady = steady_zones(found.measures, params).select("file_id", "zone_id")
+    subsets = F.array(
+        F.struct(F.lit("diameter_duration").alias("measure"), F.lit(True).alias("member"), F.col("running_gap_s").alias("gap_s")),
+        F.struct(F.lit("rpm_duration").alias("measure"), F.col("in_rpm").alias("member"), F.col("rpm_gap_s").alias("gap_s")),
+        F.struct(F.lit("speed_duration").alias("measure"), F.col("in_speed").alias("member"), F.col("speed_gap_s").alias("gap_s")),
+    )
+    rows = found.rows.join(steady, ["file_id", "zone_id"], "left_semi")
+    return rows.select("*", F.inline(subsets)).where("member").select(
+        "file_id", "zone_id", "measure", "row_no", "ts", "diameter", "screw_rpm", "speed", "gap_s",
+        F.coalesce(F.col("gap_s") <= params.gap_cap_seconds, F.lit(False)).alias("counted"),
     )

@@ -18,8 +18,9 @@ from linescope.operators import clean as clean_ops
 from linescope.operators import ingest as ingest_ops
 from linescope.operators import reports as report_ops
 from linescope.operators import targets as target_ops
+from linescope.operators import utilisation
 from linescope.operators import zones as zone_ops
-from linescope.plans import readings_store, uploads
+from linescope.plans import drilldown, readings_store, uploads
 from linescope.plans.pipeline import LinePipeline
 from linescope.sources import export, tables, target_store
 from linescope.session import broadcast_if, fresh_folder, row_bound, stored
@@ -427,6 +428,19 @@ def machine_daily_runtime(spark: SparkSession, folder: str) -> DataFrame:
     return report_ops.machine_daily_runtime(_p(spark, folder).zone_table)
 
 
+def machine_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    return utilisation.machine_utilisation(_p(spark, folder).readings)
+
+
+def zone_readings_drilldown(
+    spark: SparkSession, folder: str, file_id: int | None = None, zone_id: int | None = None, measure: str | None = None
+) -> DataFrame:
+    """Lay out the readings behind all durations; return those of one zone or duration, or all."""
+    path = fresh_folder(spark, "zone-readings")
+    drilldown.write_zone_readings(zone_ops.duration_readings(_p(spark, folder).readings), path)
+    return drilldown.zone_readings(spark, path, file_id, zone_id, measure)
+
+
 def daily_runtime_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Add all archives to fresh daily totals; return which machine days each late archive restated."""
     from linescope.plans import jobs
