@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linescope.functions.numbers import plain_decimal
 from linescope.functions.timestamps import format_wall_clock
 
 
@@ -41,7 +42,7 @@ def target_label(target: Column) -> Column:
     return (
         F.when(target.isNull(), F.lit("N/A"))
         .when(target == F.floor(target), F.format_string("%.0f", target))
-        .otherwise(target.cast("string"))
+        .otherwise(plain_decimal(target))
     )
 
 

@@ -52,3 +52,9 @@ def is_infinite(value: Column) -> Column:
 def truncate(value: Column) -> Column:
     """Whole number toward zero (10.9 -> 10, -1.7 -> -1); null stays null."""
     return value.try_cast("long")
+
+
+def plain_decimal(value: Column) -> Column:
+    """The shortest decimal text that reads back as `value`, written without an exponent."""
+    text = value.cast("string")
+    return F.when(text.contains("E"), F.call_function("format_number", value, F.lit("0." + "#" * 340))).otherwise(text)

@@ -62,6 +62,38 @@ def dedupe_targets(loaded: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_compounds(zones: DataFrame, targets: DataFrame, block_names: int = 1000) -> DataFrame:
+    """Every compound that ran without a target, with the names that have one and are most like it.
+
+    `zones` carries `compound_key` and `target_rpm` as `join_targets` leaves them, `targets` is the
+    deduplicated master. `distance` counts the characters to insert, delete or replace; `nearest`
+    lists all names at the least distance. Without any target the distance is null. Each compound
+    meets the names in blocks of about `block_names`, and only a block's nearest go on.
+    """
+    missing = zones.where("target_rpm is null").groupBy("compound_key").agg(
+        F.count(F.lit(1)).alias("zones"), F.sum("running_seconds").alias("running_seconds")
+    )
+    names = targets.where("compound_key <> '' and target_rpm is not null").select(F.col("compound_key").alias("name"))
+    blocks = names.count() // block_names + 1
+    block = F.pmod(F.xxhash64("name"), F.lit(blocks)).cast("int").alias("block")
+    grouped = names.groupBy(block).agg(F.collect_list("name").alias("names"))
+    # A compound's distance to a block's names, with the block's nearest.
+    apart = F.transform("names", lambda n: F.struct(F.levenshtein(n, F.col("compound_key")).alias("distance"), n.alias("name")))
+    asked = missing.select("compound_key", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    found = asked.join(grouped, "block").select("compound_key", apart.alias("apart")).select(
+        "compound_key", F.array_min("apart")["distance"].alias("distance"), "apart"
+    )
+    found = found.select("compound_key", "distance", F.filter("apart", lambda a: a["distance"] == F.col("distance"))["name"].alias("near"))
+    least = found.groupBy("compound_key").agg(F.collect_list(F.struct("distance", "near")).alias("found")).select(
+        "compound_key", F.array_min(F.col("found.distance")).cast("long").alias("distance"), "found"
+    )
+    nearest = F.flatten(F.filter("found", lambda f: f["distance"] == F.col("distance"))["near"])
+    nearest = least.select("compound_key", "distance", F.array_sort(nearest).alias("nearest"))
+    return missing.join(nearest, "compound_key", "left").select(
+        "compound_key", "zones", "running_seconds", "distance", F.coalesce("nearest", F.array().cast("array<string>")).alias("nearest")
+    )
+
+
 def join_targets(zones: DataFrame, targets: DataFrame) -> DataFrame:
     """Attach `compound_key` and `target_rpm` to every zone; unmatched zones keep null.
 

@@ -454,6 +454,12 @@ def compound_target_attainment(spark: SparkSession, folder: str) -> DataFrame:
     return report_ops.compound_target_attainment(p.zone_table, p.target_keys)
 
 
+def unmatched_compounds(spark: SparkSession, folder: str) -> DataFrame:
+    p = _p(spark, folder)
+    zones = p.zone_table.withColumn("compound_key", key_of(F.col("compound")))
+    return target_ops.unmatched_compounds(zones, p.target_keys)
+
+
 def diameter_cross_machine(spark: SparkSession, folder: str) -> DataFrame:
     return report_ops.diameter_cross_machine(_p(spark, folder).zone_table)
 

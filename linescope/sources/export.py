@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linescope.functions.numbers import plain_decimal
+
 # The header line of an exported report, in column order.
 EXPORT_HEADERS = (
     "Machine", "Operator", "Compound", "Diameter", "Diameter Duration", "RPM",
@@ -37,8 +39,7 @@ CSV_OPTIONS = {
 
 def _thickness_text(thickness):
     """Shortest decimal that reads back; whole values keep `.0` (`1.5`, `2.0`)."""
-    text = thickness.cast("string")
-    return F.when(thickness == F.floor(thickness), F.format_string("%.1f", thickness)).otherwise(text)
+    return F.when(thickness == F.floor(thickness), F.format_string("%.1f", thickness)).otherwise(plain_decimal(thickness))
 
 
 def export_frame(report: DataFrame) -> DataFrame:
