@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from linescope.session import stored
 
+#: Decides between documents of equal hash or finish time; rows that are equal in all of these are copies.
+ORDER = ("place", "doc_id", "content")
 #: Rows that one bucket of a running total holds on average.
 BUCKET_ROWS = 4096
 
@@ -59,10 +61,10 @@ def _queued_before(sizes: DataFrame, buckets: int) -> DataFrame:
     hashed = sizes.withColumn("bucket", F.floor((F.col("place") / F.lit(2.0**64) + 0.5) * buckets))
     ahead = F.sum("words").over(Window.partitionBy("named").orderBy("of").rowsBetween(Window.unboundedPreceding, -1))
     offsets = hashed.groupBy(F.col("source").alias("named"), F.col("bucket").alias("of")).agg(F.sum("size").alias("words")).select("named", "of", F.coalesce(ahead, F.lit(0)).alias("offset"))
-    inside = F.sum("size").over(Window.partitionBy("source", "bucket").orderBy("place", "row").rowsBetween(Window.unboundedPreceding, -1))
+    inside = F.sum("size").over(Window.partitionBy("source", "bucket").orderBy(*ORDER, "row").rowsBetween(Window.unboundedPreceding, -1))
     rows = hashed.withColumn("inside", F.coalesce(inside, F.lit(0)))
     rows = rows.join(offsets, F.col("source").eqNullSafe(F.col("named")) & (F.col("bucket") == F.col("of")))
-    return rows.select("row", "source", "size", (F.col("offset") + F.col("inside")).alias("queued"))
+    return rows.select("row", "source", "size", *ORDER, (F.col("offset") + F.col("inside")).alias("queued"))
 
 
 def _served(queue: DataFrame, total: int, level: float, buckets: int) -> DataFrame:
@@ -77,7 +79,7 @@ def _served(queue: DataFrame, total: int, level: float, buckets: int) -> DataFra
     upto = F.sum("words").over(Window.orderBy("of"))  # one row per slot
     slots = slotted.groupBy(F.col("slot").alias("of")).agg(F.sum("size").alias("words")).select("of", upto.alias("upto"), (upto - F.col("words")).alias("before"))
     near = slotted.join(slots.where(F.col("before") <= total), F.col("slot") == F.col("of"))
-    inside = F.sum("size").over(Window.partitionBy("slot").orderBy("finish", "row", "turn").rowsBetween(Window.unboundedPreceding, 0))
+    inside = F.sum("size").over(Window.partitionBy("slot").orderBy("finish", "source", *ORDER, "turn", "row").rowsBetween(Window.unboundedPreceding, 0))
     whole = near.where(F.col("upto") <= total).select("row")
     cut = near.where(F.col("upto") > total).withColumn("inside", inside).where(F.col("before") + F.col("inside") <= total).select("row")
     return whole.unionByName(cut)
@@ -93,13 +95,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed:
     Weighted fair queueing: each source queues its documents in hashed order, up to
     `max_repeats` times over. A queued document finishes at the words its source has queued
     up to it, divided by the source's weight. All are served in order of finish until the
-    total size is reached. The order depends on doc_id and `seed` only, so reruns agree.
+    total size is reached. The order depends on the documents and `seed` only, so reruns agree.
 
     Null texts have size 0, null is a source of its own, and rows that repeat a doc_id count
     separately. An empty table gives an empty result.
     """
     size = word_count(F.col("text"))
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"), F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")).alias("place"))
+    place, content = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), F.xxhash64(F.lit(seed), F.col("text").cast("string"))
+    narrow = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"), place.alias("place"), content.alias("content"))
     sizes = stored(narrow.withColumn("row", F.monotonically_increasing_id()), "document-sizes")
     targets = stored(source_targets(sizes, weights, max_repeats), "source-targets")
     count, total = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
@@ -108,7 +111,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed:
     named = targets.where("weight > 0").withColumnRenamed("source", "named")
     queue = _queued_before(sizes, buckets).join(named, F.col("source").eqNullSafe(F.col("named"))).withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
     queue = queue.withColumn("finish", (F.col("turn") * F.col("source_size") + F.col("queued") + F.col("size")) / F.col("weight"))
-    copies = _served(queue.select("row", "size", "turn", "finish"), total, level, buckets).groupBy("row").agg(F.count("*").cast("int").alias("takes"))
+    copies = _served(queue.select("row", "source", "size", *ORDER, "turn", "finish"), total, level, buckets).groupBy("row").agg(F.count("*").cast("int").alias("takes"))
     copied = F.coalesce("takes", F.lit(0))
     named = targets.select(F.col("source").alias("named"), "source_size", "target")
     return (
@@ -124,5 +127,6 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, s
     Rows that repeat a doc_id are copied as often as the one of them taken most.
     """
     plan = mix_sources(docs, weights, max_repeats, seed).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies")).where("mixed_copies > 0")
-    copied = docs.join(plan, docs["doc_id"].eqNullSafe(plan["mixed_id"])).withColumn("mixed_copies", F.explode(F.sequence(F.lit(1), F.col("mixed_copies"))))
-    return copied.select(*(docs[c] for c in docs.columns))
+    packed = docs.select(F.struct("*").alias("document"))
+    joined = packed.join(plan, F.col("document.doc_id").eqNullSafe(F.col("mixed_id")))
+    return joined.select(F.inline(F.array_repeat("document", F.col("mixed_copies"))))

@@ -84,7 +84,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, params: QualityParams) ->
     """
     chosen = labels.where("doc_id IS NOT NULL AND good IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(params.sample_rows)
     chosen = chosen.select(F.col("doc_id").alias("labelled_id"), "good")
-    sample = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("good", F.col("text").cast("string").alias("text"))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    sample = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("good", "text")
     table = _with_features(sample).toArrow().combine_chunks()
     good = np.array(table["good"].to_pylist(), dtype=np.float64)
     weights = np.zeros(SLOTS + 1)

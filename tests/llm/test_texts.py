@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -215,3 +216,57 @@ def test_pipeline_runs_over_a_folder(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     rows = corpus_pipeline.run(spark, folder)
     assert rows.columns == ["doc_id", "ids"] and rows.count() > 50
+
+
+def _plain_spans(text):
+    """The fixed patterns as plain regular expressions."""
+
+    def luhn(digits):
+        return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(match):
+        return re.sub("[^0-9]", "", match[0])
+
+    found = [(0, *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [(1, *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if max(map(int, m[0].split("."))) <= 255]
+    found += [(2, *m.span()) for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if 12 <= len(digits(m)) <= 19 and luhn(digits(m))]
+    found += [(3, *m.span()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= len(digits(m)) <= 15]
+    return sorted(found, key=lambda s: (s[1], s[0]))
+
+
+def test_all_fixed_patterns_equal_plain_regular_expressions():
+    rng = random.Random(11)
+    parts = ["0", "1", "25", "255", "256", "0009", ".", ".", "-", " ", "+", "(", "@", "a", "4111111111111111", "\n", "٣"]
+    for _ in range(20000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(1, 24)))
+        assert personal_data.base_spans(text) == _plain_spans(text), text
+
+
+def test_personal_data_in_endless_runs(spark):
+    model = personal_data.fit_span_model(spark.createDataFrame([(i, f"Write to a{i}@b.org or call +49 30 12345{i % 10}67.") for i in range(60)], "doc_id long, text string"))
+    runs = ["1." * 2 + "9" * 5000 + ".1 1.2.3." + "0" * 5000 + "4", "7" * 10**6, "a" * 10**6 + " @ ", "at-" * 300000, "1.2.3.4 555-010-9999 " * 20000, "a@b" * 200000, "+1 " * 300000]
+    start = time.monotonic()
+    for text in runs:
+        base = personal_data.base_spans(text)
+        model.extra(text, base)
+    assert personal_data.base_spans(runs[0]) == [(1, 5007, 5007 + 5007)]
+    assert time.monotonic() - start < 90
+
+
+def test_mix_does_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(12)
+    # Documents of one size share many finish times; some ids stand on two texts.
+    rows = [(i % 900, "w " * rng.choice([4, 4, 4, 8]) + str(i % 901), rng.choice("aabbc"), 1) for i in range(1000)]
+    results = []
+    for turn in range(3):
+        docs = spark.createDataFrame(rng.sample(rows, len(rows)), "doc_id long, text string, source string, mixed_copies int").repartition(2 + turn)
+        weights = mixing.cycled_weights(docs, (5.0, 2.0, 1.0))
+        results.append(sorted((r.doc_id, r.source, r.size, r.taken) for r in mixing.mix_sources(docs, weights).collect()))
+    assert results[0] == results[1] == results[2]
+    assert set(mixing.mixed_documents(docs, weights).columns) == set(docs.columns)
+
+
+def test_quality_with_a_clashing_column(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "s", "en", True) for i in range(20)], "doc_id long, text string, source string, lang string, good boolean")
+    labels = spark.createDataFrame([(i, i % 2 == 0) for i in range(20)], "doc_id long, good boolean")
+    assert quality.score_quality(docs, labels, F.col("source"), F.col("lang")).count() == 20
