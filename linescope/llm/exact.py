@@ -71,6 +71,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """`docs` without the rows that `exact_duplicates` drops; its columns stay as they are."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """`docs` with one row of each text, that of the smallest doc_id; its columns stay as they are.
+
+    Rows are told apart by doc_id and text, so different texts under one doc_id are judged each,
+    and of equal texts under one doc_id any one stays. Rows without a doc_id stay.
+    """
+    copies = stored(exact_duplicates(docs).where("group_size > 1 AND doc_id IS NOT NULL").groupBy("doc_id", "text_sha256", "kept").count(), "copies")
+    packed = docs.select(F.struct("*").alias("document"), F.sha2(normalised(F.col("text")), 256).alias("digest"))
+    same = (F.col("document.doc_id") == F.col("doc_id")) & (F.col("digest") == F.col("text_sha256"))
+    single = packed.join(copies.where("NOT kept OR count > 1"), same, "left_anti")
+    repeated = packed.join(copies.where("kept AND count > 1"), same, "left_semi")
+    first = repeated.groupBy(F.col("document.doc_id"), "digest").agg(F.first("document").alias("document"))
+    return single.select("document.*").unionByName(first.select("document.*"))

@@ -138,3 +138,11 @@ def test_long_passages_are_cut_and_clean_texts_stay(spark):
     for i, text in rows:
         assert len(text.encode()) - got[i].n_removed == len(got[i].kept)
         bytes(got[i].kept).decode()
+
+
+def test_rows_that_share_an_id_are_judged_each(spark):
+    rows = [(1, "a", 0), (2, "a", 0), (2, "other text", 0), (3, "b", 0), (3, "b", 0), (None, "b", 0), (4, None, 0), (4, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int")
+    kept = exact.without_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "b"), (1, "a"), (2, "other text"), (3, "b"), (4, "")]
