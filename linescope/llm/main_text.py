@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -15,7 +16,7 @@ from linescope.llm.blocks import row_blocks
 from linescope.session import stored
 
 #: Elements whose content is never text of the page.
-_SILENT = "script|style|template|noscript|textarea|title|iframe|svg|math|select|button|object|canvas"
+_SILENT = "script|style|template|noscript|textarea|title|iframe|svg|annotation-xml|annotation|select|button|object|canvas"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?a-z][^>]*>",
     re.IGNORECASE | re.DOTALL,
@@ -24,8 +25,14 @@ _NAMES = re.compile(r"""(?:\A|\s)(class|id|role|hidden)(?=[\s=]|\Z)(?:\s*=\s*(?:
 #: Elements that hold parts of a page; they make up the paths.
 CONTAINERS = frozenset("html body main article section div table tbody tr td th ul ol dl nav header footer aside form menu dialog fieldset figure blockquote details center".split())
 #: Elements within which text runs on.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset(
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr "
+    "munder munderover semantics".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Containers nested deeper than this count as part of the one around them, as in browsers.
+DEEPEST = 512
 #: A block of so many characters is a sentence rather than a label.
 SENTENCE = 60
 ASIDE_TAGS = frozenset("nav footer aside menu dialog".split())
@@ -117,10 +124,14 @@ def read_page(html: str) -> Page:
     """The text blocks of a page without scripts, menus, adverts and other parts beside the text.
 
     A container's path lists the tags and classes from the root, with digits left out. End tags
-    that are missing or stray do no harm: a container ends with its parent at the latest.
+    that are missing or stray do no harm: a container ends with its parent at the latest. A `<`
+    behind the last `>` begins no tag and stays text.
     """
     page = Page()
+    last = html.rfind(">") + 1
+    html = html[:last] + html[last:].partition("<!--")[0].replace("<", "&lt;")
     stack: list[tuple[str, int]] = [("", 0)]
+    is_open: Counter[str] = Counter()
     pieces: list[str] = []
     linked = at = silent = in_link = level = 0
 
@@ -153,19 +164,18 @@ def read_page(html: str) -> Page:
         if tag not in CONTAINERS:
             continue
         if mark[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
+            if is_open[tag]:
+                depth = next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag)
+                is_open.subtract(name for name, _ in stack[depth:])
                 del stack[depth:]
                 silent = silent if depth > silent else 0
             continue
-        if mark[4].endswith("/") and tag not in ("html", "body"):
-            continue
         above = stack[-1][1]
         if not silent:
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(mark[4])}
             if "hidden" in names or tag in ASIDE_TAGS:
                 silent = len(stack)
-            else:
+            elif len(stack) <= DEEPEST:
                 doubt = _doubt(tag, " ".join(names.values()), page.paths[above])
                 if doubt:
                     page.doubts[len(page.paths)] = doubt
@@ -173,7 +183,8 @@ def read_page(html: str) -> Page:
                 page.paths.append(f"{page.paths[above]}/{kind}")
                 page.parents.append(above)
                 page.tags.append(tag)
-        stack.append((tag, above if silent else len(page.paths) - 1))
+        stack.append((tag, above if silent or len(stack) > DEEPEST else len(page.paths) - 1))
+        is_open[tag] += 1
     if not silent:
         pieces.append(html[at:])
     end_block()
