@@ -78,6 +78,11 @@ def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray,
     return np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
 
 
+def _grain(vectors: np.ndarray) -> np.ndarray:
+    """For each vector the power of two that brings its length to between a half and one."""
+    return np.exp2(-np.ceil(np.log2(np.linalg.norm(vectors, axis=1))))
+
+
 def _search(queries: pd.DataFrame, points: pd.DataFrame, count: int, reach: float, leaf_rows: int) -> pd.DataFrame:
     """The best of one block of points for each query.
 
@@ -102,13 +107,15 @@ def _search(queries: pd.DataFrame, points: pd.DataFrame, count: int, reach: floa
     scores = np.full((len(asked), count), -np.inf)
     order = np.argsort(gaps, axis=1)
     scale = queries["scale"].to_numpy(dtype=np.float64)
+    asked_unit, unit = _grain(asked), _grain(vectors)
     for turn in range(len(leaves)):
         for leaf, rows in enumerate(leaves):
             # The squared distance between the lifted vectors of length one is 2 - 2 * score / scale.
             here = np.flatnonzero((order[:, turn] == leaf) & (gaps[:, leaf] <= reach * np.maximum(0, 2 - 2 * bound / scale)))
             if len(here):
-                # Rounded, so that equal vectors tie whatever the order of summation.
-                own = np.round(asked[here] @ vectors[rows].T, 13)
+                # Rounded to a tiny share of both lengths, so that equal vectors tie whatever the order of summation.
+                grain = asked_unit[here, None] * unit[rows] * 2.0**43
+                own = np.rint(asked[here] @ vectors[rows].T * grain) / grain
                 own[self_ids[here, None] == ids[rows]] = -np.inf
                 both = np.broadcast_to(ids[rows], own.shape)
                 found[here], scores[here] = _best(np.hstack([found[here], both]), np.hstack([scores[here], own]), count)
@@ -147,7 +154,8 @@ def nearest(table: DataFrame, is_query: str, count: int = 20, params: SearchPara
     first answered in its own cell. Its last neighbour's distance then says, by the chi-square
     law of projected distances, which other cells and leaves can hold a better one; those are
     searched with the original vectors. Queries meet vectors block by block. A cell with very
-    many vectors, such as copies of one, is split into several blocks.
+    many vectors, such as copies of one, is split into several blocks. Queries go in groups that start
+    in neighbouring cells, and a block is copied only to the groups that need it.
     """
     params = params or SearchParams()
     rows = stored(usable_vectors(table), "vectors")
@@ -177,16 +185,17 @@ def nearest(table: DataFrame, is_query: str, count: int = 20, params: SearchPara
     placed = stored(rows.mapInPandas(place, "vec_id long, vector array<double>, projected array<double>, cell long"), "projections")
     sides = [F.min(F.col("projected")[i]).alias(f"low{i}") for i in range(params.dimensions)] + [F.max(F.col("projected")[i]).alias(f"high{i}") for i in range(params.dimensions)]
     # One row per cell: a few numbers for every cell_rows vectors.
-    boxes = placed.groupBy("cell").agg(F.count("*").alias("n"), *sides).orderBy("cell").toPandas()
+    parts = F.ceil(F.count("*") / (2 * params.cell_rows)).cast("long")
+    cells = stored(placed.groupBy("cell").agg(parts.alias("parts"), *sides), "cells")
+    boxes = cells.orderBy("cell").toPandas()
     low, high = (boxes[[f"{side}{i}" for i in range(params.dimensions)]].to_numpy() for side in ("low", "high"))
-    parts = np.maximum(1, np.ceil(boxes["n"].to_numpy() / (2 * params.cell_rows)).astype(int))
-    first = np.cumsum(parts) - parts
-    split = F.create_map(*(F.lit(int(x)) for row in zip(boxes["cell"], first, strict=True) for x in row))
-    share = F.create_map(*(F.lit(int(x)) for row in zip(boxes["cell"], parts, strict=True) for x in row))
-    points = placed.withColumn("block", split[F.col("cell")] + F.pmod(F.xxhash64("vec_id"), share[F.col("cell")]))
-    asked = placed.where(is_query).withColumnRenamed("vec_id", "query_id").drop("cell")
-    groups = rows.where(is_query).count() // (16 * params.query_rows) + 1
-    home = {int(c): int(f) for c, f in zip(boxes["cell"], first, strict=True)}
+    parts, count_cells = boxes["parts"].to_numpy(), len(nodes)
+    # Block number `part * count_cells + cell`: the first block of a cell has the cell's own number.
+    blocks = np.repeat(boxes["cell"].to_numpy(), parts) + count_cells * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    block = F.pmod(F.xxhash64("vec_id"), F.col("parts")) * count_cells + F.col("cell")
+    points = placed.join(cells.select("cell", "parts"), "cell").select("vec_id", "vector", "projected", block.alias("block"))
+    asked = placed.where(is_query).select(F.col("vec_id").alias("query_id"), "vector", "projected")
+    filled = set(boxes["cell"].tolist())
 
     def start(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -194,8 +203,8 @@ def nearest(table: DataFrame, is_query: str, count: int = 20, params: SearchPara
                 vectors = np.stack(frame["vector"].to_numpy())
                 length = np.sqrt((vectors**2).sum(axis=1, keepdims=True))
                 flat = lifted(vectors, length)
-                cells = [home.get(c, 0) for c in _cells(nodes, flat).tolist()]
-                yield frame.assign(projected=list(flat), scale=length[:, 0] * longest, bound=-np.inf, block=cells)
+                homes = [c if c in filled else blocks[0] for c in _cells(nodes, flat).tolist()]
+                yield frame.assign(projected=list(flat), scale=length[:, 0] * longest, bound=-np.inf, block=homes)
 
     def go_on(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -204,9 +213,9 @@ def nearest(table: DataFrame, is_query: str, count: int = 20, params: SearchPara
                 flat = np.stack(some["projected"].to_numpy())
                 gaps = sum(np.maximum(0, np.maximum(low[:, i] - flat[:, i, None], flat[:, i, None] - high[:, i])) ** 2 for i in range(params.dimensions))
                 needed = gaps <= reach * np.maximum(0, 2 - 2 * (some["bound"] / some["scale"]).to_numpy()[:, None])
-                row, block = np.nonzero(np.repeat(needed, parts, axis=1))
-                other = some["block"].to_numpy()[row] != block
-                yield some.iloc[row[other]].assign(block=block[other])
+                row, at_block = np.nonzero(np.repeat(needed, parts, axis=1))
+                other = some["block"].to_numpy()[row] != blocks[at_block]
+                yield some.iloc[row[other]].assign(block=blocks[at_block[other]])
 
     def search(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(vectors):
@@ -215,12 +224,19 @@ def nearest(table: DataFrame, is_query: str, count: int = 20, params: SearchPara
         return pd.concat(parts)
 
     def answered(queries: DataFrame) -> DataFrame:
-        dealt = queries.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups)))
-        copies = points.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
-        return dealt.groupBy("block", "group").cogroup(copies.groupBy("block", "group")).applyInPandas(search, result)
+        needed = queries.select(F.col("block").alias("at"), F.col("group").alias("asking")).distinct()
+        copies = points.join(needed, F.col("block") == F.col("at")).drop("at")
+        return queries.groupBy("block", "group").cogroup(copies.groupBy("block", "asking")).applyInPandas(search, result)
 
     schema = "query_id long, vector array<double>, projected array<double>, scale double, bound double, block long"
-    begun = stored(asked.mapInPandas(start, schema), "queries")
+    begun = stored(asked.mapInPandas(start, schema), "started-queries")
+    # Groups hold about `limit` queries. Those of neighbouring cells share one; a cell with more has several.
+    limit = 16 * params.query_rows
+    before = F.sum("queries").over(Window.orderBy("home").rowsBetween(Window.unboundedPreceding, -1))  # one row per cell
+    homes = begun.groupBy(F.col("block").alias("home")).agg(F.count("*").alias("queries")).select("home", "queries", F.coalesce(before, F.lit(0)).alias("before"))
+    group = F.floor((F.col("before") + F.pmod(F.xxhash64("query_id"), F.col("queries"))) / limit)
+    begun = stored(begun.join(homes, F.col("block") == F.col("home")).select(*begun.columns, group.alias("group")), "queries")
+    schema += ", group long"
     near = stored(answered(begun), "first-neighbours")
     last = near.groupBy("query_id").agg(F.when(F.count("*") == count, F.min("score")).alias("found"))
     bounded = begun.join(last, "query_id", "left").withColumn("bound", F.coalesce("found", "bound")).drop("found").select(*begun.columns)

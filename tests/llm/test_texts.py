@@ -1,5 +1,6 @@
 """Text, mixing and search operators on small rows that the tests make up."""
 
+import math
 import os
 import random
 import re
@@ -128,6 +129,22 @@ def test_main_text_survives_names_that_only_sound_like_asides():
     assert _own_text(f'<body><article><p>{long}</article><div id=comments>{talk}</div><form>Your name</form>') == [long]
 
 
+def test_main_text_keeps_formulas_and_opens_what_ends_in_a_slash():
+    long = ("Long words. " * 50).strip()
+    formula = '<math><mi>x</mi><mo>&lt;</mo><mn>2</mn><annotation encoding="application/x-tex">x \\lt 2</annotation></math>'
+    assert _own_text(f"<body><article data-url=/x/><p>{long} Here {formula} holds.</article><div>Other</div>") == [f"{long} Here x<2 holds."]
+    page = main_text.read_page(f"<body><form action=/><h1>Head</h1><p>{long}</form>")
+    assert page.tags[page.blocks[0][0]] == "form"
+
+
+def test_main_text_of_stray_marks_takes_no_time():
+    began = time.monotonic()
+    assert _own_text("x <y " * 200_000) == [("x <y " * 200_000).strip()]
+    assert _own_text("<div>" * 100_000 + "deep" + "</section>" * 100_000) == ["deep"]
+    assert _own_text("<svg " * 200_000 + "<!-- gone") == [("<svg " * 200_000).strip()]
+    assert time.monotonic() - began < 20
+
+
 def test_main_text_of_hosts_with_several_templates(spark):
     long = ("Long words. " * 100).strip()
     news = f"<body><div class=news>{long}</div>"
@@ -159,6 +176,25 @@ def test_nearest_vectors_against_brute_force(spark):
     assert neighbours.nearest(df.limit(0), "vec_id % 20 = 0").count() == 0
 
 
+@pytest.mark.parametrize("factor", [1e-7, 1e7])
+def test_nearest_vectors_of_any_length(spark, factor):
+    table = np.random.default_rng(8).standard_normal((600, 10)) * factor
+    table[300:330] = table[7]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    params = neighbours.SearchParams(cell_rows=100, leaf_rows=16, query_rows=1, certainty=0.99)
+    rows = neighbours.nearest(df, "vec_id % 20 = 0", 10, params).orderBy("query_id", "rank").collect()
+    hits = 0
+    for q in range(0, 600, 20):
+        mine = [r for r in rows if r.query_id == q]
+        scores = np.array([math.fsum(a * b for a, b in zip(table[q], v, strict=True)) for v in table])
+        assert [r["rank"] for r in mine] == list(range(1, 11))
+        assert np.allclose([r.score for r in mine], scores[[r.vec_id for r in mine]], rtol=1e-9, atol=1e-12 * factor**2)
+        assert [r.vec_id for r in mine] == sorted((r.vec_id for r in mine), key=lambda i: (-scores[i], i))
+        scores[q] = -np.inf
+        hits += len({r.vec_id for r in mine} & set(np.lexsort((np.arange(600), -scores))[:10].tolist()))
+    assert hits >= 0.9 * 300
+
+
 def test_fixed_personal_data_patterns_equal_plain_regular_expressions():
     # Made-up addresses and numbers.
     rng = random.Random(7)
