@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linescope.llm.rows import without_marked
 from linescope.session import stored
 
 #: Bytes compared in the first split, and in the second; each later split takes SPLIT_GROWTH times more.
@@ -76,10 +77,5 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     Rows are told apart by doc_id and text, so different texts under one doc_id are judged each,
     and of equal texts under one doc_id any one stays. Rows without a doc_id stay.
     """
-    copies = stored(exact_duplicates(docs).where("group_size > 1 AND doc_id IS NOT NULL").groupBy("doc_id", "text_sha256", "kept").count(), "copies")
-    packed = docs.select(F.struct("*").alias("document"), F.sha2(normalised(F.col("text")), 256).alias("digest"))
-    same = (F.col("document.doc_id") == F.col("doc_id")) & (F.col("digest") == F.col("text_sha256"))
-    single = packed.join(copies.where("NOT kept OR count > 1"), same, "left_anti")
-    repeated = packed.join(copies.where("kept AND count > 1"), same, "left_semi")
-    first = repeated.groupBy(F.col("document.doc_id"), "digest").agg(F.first("document").alias("document"))
-    return single.select("document.*").unionByName(first.select("document.*"))
+    copies = exact_duplicates(docs).where("group_size > 1 AND doc_id IS NOT NULL").groupBy("doc_id", F.col("text_sha256").alias("digest"), "kept").count()
+    return without_marked(docs, F.sha2(normalised(F.col("text")), 256), stored(copies, "copies"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linescope.llm.blocks import row_blocks, utf8_list
+from linescope.llm.rows import text_hash
 from linescope.session import stored
 
 WORD_SLOTS = 1 << 18
@@ -115,16 +116,17 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, params: QualityParams) ->
 
 
 def text_evidence(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """`doc_id`, `site`, `section` and the classifier's log odds `evidence` for every row."""
+    """`doc_id`, text hash `digest`, `site`, `section` and the classifier's log odds `evidence` for every row."""
+    named = ["doc_id", "digest", "site", "section"]
     known = weights.astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_blocks(batch, "text"):
                 odds = [float(known[text_features(t)].sum() + known[-1]) for t in utf8_list(part.column("text"))]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "site", "section")), pa.array(odds, pa.float64())], ["doc_id", "site", "section", "evidence"])
+                yield pa.RecordBatch.from_arrays([*map(part.column, named), pa.array(odds, pa.float64())], [*named, "evidence"])
 
-    return docs.mapInArrow(run, "doc_id long, site string, section string, evidence double")
+    return docs.mapInArrow(run, "doc_id long, digest long, site string, section string, evidence double")
 
 
 def _probability(odds: Column) -> Column:
@@ -167,9 +169,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: Column, section: Col
     Null texts count as empty; a null site or section is a group of its own. Rows that
     repeat a doc_id are scored each. Without usable labels all rows are kept.
     """
+    return _scored(docs, labels, site, section, params).drop("digest")
+
+
+def _scored(docs: DataFrame, labels: DataFrame, site: Column, section: Column, params: QualityParams | None) -> DataFrame:
+    """The result of `score_quality`, with the hash of each text as `digest`."""
     params = params or QualityParams()
     weights = fit_classifier(docs, labels, params)
-    narrow = docs.select(F.col("doc_id").cast("long"), site.cast("string").alias("site"), section.cast("string").alias("section"), F.col("text").cast("string"))
+    narrow = docs.select(F.col("doc_id").cast("long"), site.cast("string").alias("site"), section.cast("string").alias("section"), F.col("text").cast("string"), text_hash().alias("digest"))
     scored = stored(text_evidence(narrow, weights), "text-evidence")
     chance = _probability(F.col("evidence"))
     sections = stored(scored.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum(chance).alias("total"), F.sum(chance**2).alias("squares")), "sections")
@@ -183,12 +190,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: Column, section: Col
     score = _probability(F.col("evidence") + _log_odds(F.col("site_share")) - _log_odds(F.lit(center)))
     return (
         scored.join(inner, F.col("site").eqNullSafe(F.col("site_")) & F.col("section").eqNullSafe(F.col("section_")))
-        .select("doc_id", "evidence", "site_share", score.alias("score"))
+        .select("doc_id", "digest", "evidence", "site_share", score.alias("score"))
         .withColumn("kept", F.col("score") >= params.threshold)
     )
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, site: Column, section: Column, params: QualityParams | None = None) -> DataFrame:
-    """`docs` without the rows that `score_quality` rejects; rows without a doc_id stay."""
-    rejected = score_quality(docs, labels, site, section, params).where(~F.col("kept")).select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["rejected_id"], "left_anti")
+    """`docs` without the rows that `score_quality` rejects; rows without a doc_id stay.
+
+    Rows are told apart by doc_id and text. Those equal in both go if one of them is rejected.
+    """
+    rejected = _scored(docs, labels, site, section, params).where(~F.col("kept")).select("doc_id", "digest").distinct()
+    packed = docs.select(F.struct("*").alias("document"), text_hash().alias("content"))
+    same = (F.col("document.doc_id") == F.col("doc_id")) & (F.col("content") == F.col("digest"))
+    return packed.join(rejected, same, "left_anti").select("document.*")

@@ -7,11 +7,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linescope.llm.blocks import row_blocks, utf8_list
 from linescope.llm.components import connected_components
+from linescope.llm.rows import text_hash, without_marked
 from linescope.session import stored
 
 BITS = 64
@@ -37,16 +38,16 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """`doc_id` and signed long `fingerprint` of every row of `docs`; a null text counts as empty."""
+    """`doc_id`, signed long `fingerprint` and text hash `digest` of every row of `docs`; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_blocks(batch, "text"):
                 values = [fingerprint(t, shingle_words) for t in utf8_list(part.column("text"))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(values, pa.int64())], ["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(values, pa.int64()), part.column("digest")], ["doc_id", "fingerprint", "digest"])
 
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return narrow.mapInArrow(run, "doc_id long, fingerprint long")
+    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_hash().alias("digest"))
+    return narrow.mapInArrow(run, "doc_id long, fingerprint long, digest long")
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:
@@ -133,6 +134,17 @@ def _variant_links(prints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def _components(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """`doc_id`, `digest`, `fingerprint`, its `component` and the component's smallest doc_id, `component_id`."""
+    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    parts = connected_components(near_links(distinct.select("fingerprint"), max_bits))
+    grouped = distinct.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    classes = grouped.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return prints.join(classes, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The near-duplicate component of every row of `docs`.
 
@@ -142,20 +154,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     row without a doc_id gets its component's smallest id, or null if there is none. An empty
     table gives an empty result.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    parts = connected_components(near_links(distinct.select("fingerprint"), max_bits))
-    grouped = distinct.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    found = _components(docs, shingle_words, max_bits)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """`docs` with one document of each near-duplicate component, the one of smallest doc_id.
 
-    Rows without a doc_id stay.
+    Rows are told apart by doc_id and text: if the smallest doc_id stands on several texts of a
+    component, the one of smallest hash stays. Rows without a doc_id stay.
     """
-    classes = near_duplicates(docs, shingle_words, max_bits)
-    dropped = classes.where(F.col("doc_id") > F.col("component_id")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    found = _components(docs, shingle_words, max_bits).where("doc_id IS NOT NULL")
+    rows = stored(found.groupBy("component", "doc_id", "digest", (F.col("doc_id") == F.col("component_id")).alias("least")).count(), "near-copies")
+    later = rows.where("NOT least").select("doc_id", "digest", F.lit(False).alias("kept"), "count")
+    order = Window.partitionBy("component").orderBy("digest")  # the texts of one doc_id
+    first = rows.where("least").select("doc_id", "digest", (F.row_number().over(order) == 1).alias("kept"), "count")
+    return without_marked(docs, text_hash(), later.unionByName(first))

@@ -6,8 +6,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from linescope.llm import chunks, components, exact, simhash, suffixes
+from linescope.llm import chunks, components, exact, quality, simhash, suffixes
 
 ODD = [(1, "same  text"), (2, "same\ttext"), (2, "same\ttext"), (None, "same text"), (3, None), (4, ""), (None, None), (5, "x" * 9000), (6, "x" * 9000), (7, "x" * 8999 + "y"), (2, "other")]
 
@@ -146,3 +147,18 @@ def test_rows_that_share_an_id_are_judged_each(spark):
     kept = exact.without_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "b"), (1, "a"), (2, "other text"), (3, "b"), (4, "")]
+
+
+def test_near_duplicates_that_share_an_id_are_judged_each(spark):
+    rows = [(1, "one two three"), (2, "One two three"), (2, "quite another text"), (3, "b c"), (3, "B c"), (3, "b c"), (None, "b c")]
+    docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, digest int, kept int")
+    left = sorted((r.doc_id or 0, r.text.lower()) for r in simhash.without_near_duplicates(docs).collect())
+    assert left == [(0, "b c"), (1, "one two three"), (2, "quite another text"), (3, "b c")]
+
+
+def test_rejected_documents_do_not_take_others_of_their_id_along(spark):
+    rows = [(i, ("fine words here " if i % 2 else "%%% ### junk ") * 5) for i in range(200)]
+    docs = spark.createDataFrame([*rows, (1000, rows[0][1]), (1000, rows[1][1])], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2 == 1) for i in range(200)], "doc_id long, good boolean")
+    left = quality.good_documents(docs, labels, F.lit("s"), F.lit("p"))
+    assert [r.text for r in left.where("doc_id = 1000").collect()] == [rows[1][1]] and left.count() == 101
