@@ -61,6 +61,44 @@ def timestamp_violations(ing: Ingest) -> DataFrame:
     )
 
 
+# The same from `readings`, for checking: the swapped time is read from text with its parts exchanged.
+MISREAD_DATES_SQL = """
+WITH swapped AS (
+  SELECT *, CASE WHEN day(ts) <= 12 THEN strptime(strftime(ts, '%Y-%d-%m %H:%M:%S.%f'), '%Y-%m-%d %H:%M:%S.%f') ELSE ts END AS other FROM readings
+),
+spans AS (
+  SELECT file_id, min(machine) AS machine, count(*) AS readings, count(*) FILTER (ts <> other) AS exchangeable,
+         epoch(max(ts)) - epoch(min(ts)) AS span_seconds, epoch(max(other)) - epoch(min(other)) AS swapped_span_seconds
+  FROM swapped GROUP BY file_id
+)
+SELECT *, CASE WHEN swapped_span_seconds < span_seconds THEN 'misread' WHEN swapped_span_seconds > span_seconds THEN 'as_read' ELSE 'undecided' END AS verdict
+FROM spans
+"""
+
+
+def misread_dates(readings: DataFrame) -> DataFrame:
+    """For each file, whether its day and month were probably swapped on reading.
+
+    Day is read before month. In a log written month first that scatters the readings over
+    months. So each file is also timed with day and month exchanged, where the day can be a month: if
+    its readings then lie closer together, it was misread.
+    """
+    ts = F.col("ts")
+    exchanged = F.make_date(F.year(ts), F.dayofmonth(ts), F.month(ts))
+    moved = (F.unix_date(exchanged) - F.unix_date(F.to_date(ts))).cast("long") * 86_400_000_000
+    at = timestamps.micros(ts)
+    other = at + F.when(F.dayofmonth(ts) <= 12, moved).otherwise(0)
+    spans = readings.select("file_id", "machine", at.alias("at"), other.alias("other")).groupBy("file_id").agg(
+        F.min("machine").alias("machine"),
+        F.count("*").alias("readings"),
+        F.count_if(F.col("at") != F.col("other")).alias("exchangeable"),
+        ((F.max("at") - F.min("at")) / 1_000_000).alias("span_seconds"),
+        ((F.max("other") - F.min("other")) / 1_000_000).alias("swapped_span_seconds"),
+    )
+    closer = F.col("swapped_span_seconds") - F.col("span_seconds")
+    return spans.withColumn("verdict", F.when(closer < 0, "misread").when(closer > 0, "as_read").otherwise("undecided"))
+
+
 def drop_null_timestamp_counts(ing: Ingest, verdicts: DataFrame) -> DataFrame:
     """Per accepted member: lines, lines kept with a timestamp, and lines dropped."""
     return (

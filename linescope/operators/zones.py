@@ -470,7 +470,7 @@ def subset_readings(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) ->
         return (F.coalesce(F.col(local), F.col("ts_us") - F.col(prev)) / F.lit(1_000_000.0)).cast("double")
 
     rows = rows.select(
-        *keys, "row_no", (F.col("chunk_base") + F.col("lseq")).cast("long").alias("seq"), "ts", "diameter", "screw_rpm", "speed",
+        *keys, "row_no", (F.col("chunk_base") + F.col("lseq")).cast("long").alias("seq"), "ts", "diameter", "screw_rpm", "speed", "int_rpm", "int_speed",
         in_rpm.alias("in_rpm"), in_speed.alias("in_speed"),
         seconds("gap_run", "run_prev").alias("running_gap_s"),
         F.when(in_rpm, seconds("gap_rpm", "rpm_prev")).alias("rpm_gap_s"),

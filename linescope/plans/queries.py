@@ -18,7 +18,7 @@ from linescope.operators import clean as clean_ops
 from linescope.operators import ingest as ingest_ops
 from linescope.operators import reports as report_ops
 from linescope.operators import targets as target_ops
-from linescope.operators import utilisation
+from linescope.operators import drift, utilisation
 from linescope.operators import zones as zone_ops
 from linescope.plans import drilldown, readings_store, uploads
 from linescope.plans.pipeline import LinePipeline
@@ -428,6 +428,16 @@ def machine_daily_runtime(spark: SparkSession, folder: str) -> DataFrame:
     return report_ops.machine_daily_runtime(_p(spark, folder).zone_table)
 
 
+def setting_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Where screw RPM or line speed left its usual value within a steady zone and stayed away."""
+    return drift.setting_drift(_p(spark, folder).readings)
+
+
+def misread_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, whether its day and month were probably swapped on reading."""
+    return clean_ops.misread_dates(_p(spark, folder).readings)
+
+
 def machine_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     return utilisation.machine_utilisation(_p(spark, folder).readings)
 
