@@ -148,6 +148,11 @@ def micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
+def from_micros(us: Column) -> Column:
+    """The wall-clock value of such a number."""
+    return F.timestamp_add("MICROSECOND", us, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def format_wall_clock(ts: Column) -> Column:
     """`yyyy-MM-dd HH:mm:ss`, fractions dropped, with no time-zone conversion."""
     return F.substring(ts.cast("string"), 1, 19)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linescope.functions.timestamps import micros
+from linescope.functions.timestamps import from_micros, micros
 from linescope.operators.zones import is_running
+from linescope.session import stored
 
 DAY_SECONDS = 86400
 SECOND = 1_000_000
@@ -76,17 +77,22 @@ def held_spans(readings: DataFrame, cap_seconds: int = 300) -> DataFrame:
     return spans.groupBy("file_id", "production_date", "machine", "span", "running").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
+def _daily_spans(readings: DataFrame, cap_seconds: int) -> DataFrame:
+    """`held_spans` cut at 06:00: `machine`, `running`, `production_date`, `start` and `end`."""
+    edge = _day_start(F.date_add("production_date", 1))
+    same_day = F.struct("production_date", "start", F.least("end", edge).alias("end"))
+    next_day = F.struct(F.date_add("production_date", 1).alias("production_date"), edge.alias("start"), "end")
+    cut = F.inline(F.when(F.col("end") > edge, F.array(same_day, next_day)).otherwise(F.array(same_day)))
+    return held_spans(readings, cap_seconds).select("machine", "running", cut)
+
+
 def machine_utilisation(readings: DataFrame, cap_seconds: int = 300) -> DataFrame:
     """Running, idle and unlogged seconds of every machine and production day with a reading.
 
     A moment counts as running if any file of the machine says so, else as idle if any says so.
     Overlapping logs, or one delivered twice, count once. The three times sum to a whole day.
     """
-    edge = _day_start(F.date_add("production_date", 1))
-    same_day = F.struct("production_date", "start", F.least("end", edge).alias("end"))
-    next_day = F.struct(F.date_add("production_date", 1).alias("production_date"), edge.alias("start"), "end")
-    cut = F.inline(F.when(F.col("end") > edge, F.array(same_day, next_day)).otherwise(F.array(same_day)))
-    spans = held_spans(readings, cap_seconds).select("machine", "running", cut)
+    spans = _daily_spans(readings, cap_seconds)
     # Running spans count twice: towards the running time and towards the logged time.
     kinds = spans.select("machine", "production_date", "start", "end", F.explode(F.when(F.col("running"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))).alias("running"))
     # Copies of a log share their starts and meet here, before the sweep.
@@ -103,3 +109,40 @@ def machine_utilisation(readings: DataFrame, cap_seconds: int = 300) -> DataFram
         ((F.col("logged") - F.col("running")) / SECOND).alias("idle_seconds"),
         (DAY_SECONDS - F.col("logged") / SECOND).alias("unlogged_seconds"),
     )
+
+
+def line_stops(readings: DataFrame, cap_seconds: int = 300) -> DataFrame:
+    """Every standstill of every machine, and whether the machine ran right after it.
+
+    A stop is a longest stretch in which some file of the machine says that it is idle and none that
+    it runs. Each production day is swept on its own, counting the files that say either. Only what
+    touches 06:00 is then put together over the days, a few rows a day, so no machine is one task.
+    """
+    runs = F.col("running").cast("int")
+    ends = F.array(*(F.struct(F.col(c).alias("at"), (sign * runs).alias("run"), F.lit(sign).alias("logged")) for c, sign in (("start", 1), ("end", -1))))
+    edges = _daily_spans(readings, cap_seconds).where(F.col("start") < F.col("end")).select("machine", "production_date", F.inline(ends))
+    edges = edges.groupBy("machine", "production_date", "at").agg(F.sum("run").alias("run"), F.sum("logged").alias("logged"))
+    day = Window.partitionBy("machine", "production_date").orderBy("at")
+    state = F.when(F.sum("run").over(day) > 0, "running").when(F.sum("logged").over(day) > 0, "idle").otherwise("unlogged")
+    changes = edges.withColumn("state", state).withColumn("before", F.lag("state").over(day)).where("before IS NULL OR before <> state")
+    stretches = changes.select(
+        "machine", "state", F.col("at").alias("start"), F.lead("at").over(day).alias("end"), (F.lead("state").over(day) == "running").alias("resumed"),
+        (F.col("at") == _day_start(F.col("production_date"))).alias("from_edge"),
+        (F.lead("at").over(day) == _day_start(F.date_add("production_date", 1))).alias("to_edge"),
+    )
+    stretches = stored(stretches, "machine-states")
+    idle = F.col("state") == "idle"
+    inside = stretches.where(idle & ~F.col("from_edge") & ~F.col("to_edge")).select("machine", "start", "end", "resumed")
+
+    in_order = Window.partitionBy("machine").orderBy("start")
+    follows = F.lead("start").over(in_order) == F.col("end")
+    goes_on = (F.lag("state").over(in_order) == "idle") & (F.lag("end").over(in_order) == F.col("start"))
+    at_edges = stretches.where((idle & (F.col("from_edge") | F.col("to_edge"))) | ((F.col("state") == "running") & F.col("from_edge")))
+    resumed = F.when(F.col("to_edge"), F.coalesce(follows & (F.lead("state").over(in_order) == "running"), F.lit(False))).otherwise(F.col("resumed"))
+    pieces = at_edges.select("machine", "state", "start", "end", resumed.alias("resumed"), F.coalesce(goes_on, F.lit(False)).alias("goes_on")).where(idle)
+    numbered = pieces.withColumn("stop", F.sum((~F.col("goes_on")).cast("long")).over(in_order))
+    over_edges = numbered.groupBy("machine", "stop").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max_by("resumed", "start").alias("resumed"))
+    return inside.unionByName(over_edges.drop("stop")).select(
+        "machine", from_micros(F.col("start")).alias("stop_start"), from_micros(F.col("end")).alias("stop_end"),
+        ((F.col("end") - F.col("start")) / SECOND).alias("stop_seconds"), "resumed",
+    )

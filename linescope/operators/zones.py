@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linescope.functions.timestamps import micros
+from linescope.functions.timestamps import from_micros, micros
 from linescope.session import reliable_checkpoint, stored
 
 ATTRIBUTES = ("int_diameter", "operator", "compound", "thickness")
@@ -222,10 +222,6 @@ def _span_fallback(gap_sum_us: Column, start_us: Column, end_us: Column) -> Colu
     return (F.when(total > 0, total).otherwise(end_us - start_us) / F.lit(1_000_000.0)).cast("double")
 
 
-def _to_ts(us: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", us, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-
-
 @dataclass
 class ZoneStats:
     """Per-zone results of one segmentation, sharing one scan of the readings."""
@@ -338,8 +334,8 @@ def zone_measures(st: ZoneStats) -> DataFrame:
     return z.select(
         *keys, "machine", "operator", "compound", "thickness", "int_diameter",
         F.col("zone_rows").cast("long").alias("zone_rows"),
-        _to_ts(F.col("start_us")).alias("zone_start"),
-        _to_ts(F.col("end_us")).alias("zone_end"),
+        from_micros(F.col("start_us")).alias("zone_start"),
+        from_micros(F.col("end_us")).alias("zone_end"),
         F.col("running_rows").cast("long").alias("running_rows"),
         F.when(
             F.col("running_rows") > 0,
@@ -351,16 +347,16 @@ def zone_measures(st: ZoneStats) -> DataFrame:
             F.col("rpm_rows") > 0,
             _span_fallback(F.col("rpm_gap_us"), F.col("rpm_start_us"), F.col("rpm_end_us")),
         ).alias("rpm_seconds"),
-        _to_ts(F.col("rpm_start_us")).alias("rpm_start"),
-        _to_ts(F.col("rpm_end_us")).alias("rpm_end"),
+        from_micros(F.col("rpm_start_us")).alias("rpm_start"),
+        from_micros(F.col("rpm_end_us")).alias("rpm_end"),
         F.col("dominant_speed").cast("long").alias("dominant_speed"),
         F.col("speed_rows").cast("long").alias("speed_rows"),
         F.when(
             F.col("speed_rows") > 0,
             _span_fallback(F.col("speed_gap_us"), F.col("speed_start_us"), F.col("speed_end_us")),
         ).alias("speed_seconds"),
-        _to_ts(F.col("speed_start_us")).alias("speed_start"),
-        _to_ts(F.col("speed_end_us")).alias("speed_end"),
+        from_micros(F.col("speed_start_us")).alias("speed_start"),
+        from_micros(F.col("speed_end_us")).alias("speed_end"),
     )
 
 

@@ -442,6 +442,11 @@ def machine_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     return utilisation.machine_utilisation(_p(spark, folder).readings)
 
 
+def line_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Every standstill of every machine."""
+    return utilisation.line_stops(_p(spark, folder).readings)
+
+
 def zone_readings_drilldown(
     spark: SparkSession, folder: str, file_id: int | None = None, zone_id: int | None = None, measure: str | None = None
 ) -> DataFrame:

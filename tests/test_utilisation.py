@@ -4,7 +4,7 @@ import datetime as dt
 
 import duckdb
 
-from linescope.operators.utilisation import MACHINE_UTILISATION_SQL, machine_utilisation
+from linescope.operators.utilisation import MACHINE_UTILISATION_SQL, line_stops, machine_utilisation
 from linescope.plans.pipeline import LinePipeline
 
 SCHEMA = (
@@ -60,3 +60,40 @@ def test_equals_sql_on_landed_logs(spark, data_dir, odd_dir):
         assert [r[:2] for r in got] == [r[:2] for r in expected] and len(got) > 0
         assert all(abs(a - b) < 1e-6 for x, y in zip(got, expected, strict=True) for a, b in zip(x[2:], map(float, y[2:]), strict=True))
         assert all(abs(sum(r[2:]) - 86400) < 1e-6 for r in got)
+
+
+def test_worked_stops(spark):
+    rows = [
+        # Stands from 60 s to 200 s, over a line without a duration at 100 s; another log goes on idle until 260 s.
+        (1, "A", 0, 9.0, 1.0), (1, "A", 60, 0.0, 1.0), (1, "A", 100, 9.0, 1.0), (1, "A", 100, 0.0, 1.0), (1, "A", 200, 0.0, 1.0),
+        (2, "A", 150, 0.0, 1.0), (2, "A", 260, 9.0, 1.0), (2, "A", 300, 9.0, 1.0),
+        # A running log takes 20 s out of a stop, which then ends with the log.
+        (3, "B", 1000, 0.0, 1.0), (3, "B", 1200, 0.0, 1.0), (4, "B", 1100, 9.0, 1.0), (4, "B", 1120, 9.0, 1.0),
+        # Over six o'clock; the second one ends exactly then, and the third is not logged after it.
+        (5, "C", -100, 0.0, 1.0), (5, "C", 50, 9.0, 1.0), (5, "C", 60, 9.0, 1.0),
+        (6, "D", -100, 0.0, 1.0), (6, "D", 0, 9.0, 1.0), (6, "D", 60, 9.0, 1.0),
+        (7, "E", -100, 0.0, 1.0), (7, "E", 0, 9.0, 1.0),
+    ]
+    expected = [("A", 60, 260, True), ("B", 1000, 1100, True), ("B", 1120, 1200, False), ("C", -100, 50, True), ("D", -100, 0, True), ("E", -100, 0, False)]
+    df = _readings(spark, rows)
+    for some in (df, df.union(df.selectExpr("file_id + 100 AS file_id", *df.columns[1:]))):
+        got = [(r.machine, (r.stop_start - SIX).total_seconds(), (r.stop_end - SIX).total_seconds(), r.resumed) for r in line_stops(some).collect()]
+        assert sorted(got) == expected
+
+
+def test_stops_add_up_to_the_idle_time(spark, odd_dir, data_dir):
+    for folder in (f"{data_dir}/sf0.001", odd_dir):
+        df = LinePipeline(spark, folder).readings.cache()
+        idle = {(r.machine, r.production_date): r.idle_seconds for r in machine_utilisation(df).collect()}
+        stops = sorted(map(tuple, line_stops(df).collect()))
+        df.unpersist()
+        assert len(stops) > 0 and all(s[3] > 0 for s in stops)
+        assert all(a[0] != b[0] or a[2] < b[1] for a, b in zip(stops, stops[1:]))
+        sums = dict.fromkeys(idle, 0.0)
+        for machine, start, end, _, _ in stops:
+            while start < end:
+                day = (start - dt.timedelta(hours=6)).date()
+                edge = min(end, dt.datetime.combine(day, dt.time(6)) + dt.timedelta(days=1))
+                sums[machine, day] = sums.get((machine, day), 0.0) + (edge - start).total_seconds()
+                start = edge
+        assert all(abs(sums[k] - idle.get(k, sums[k])) < 1e-5 for k in sums)
