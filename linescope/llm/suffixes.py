@@ -20,6 +20,8 @@ GRAM = 16
 RUN = LENGTH - GRAM + 1
 #: Texts are hashed in pieces of this size, so that the arrays stay in the processor's cache.
 HASH_BYTES = 1 << 17
+#: Slices that are held at once while texts are cut up.
+SLICES = 1 << 16
 
 _BYTES = np.random.default_rng(50).integers(0, 1 << 64, 256, dtype=np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
@@ -112,37 +114,53 @@ def _runs(texts: DataFrame) -> DataFrame:
     return texts.select("place", "body").mapInArrow(run, "place long, spot long, gram long, content long")
 
 
+def _slice_batch(rows: list[tuple], strings: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    """Slices of runs, and single strings keyed by a hash of their own, as one batch."""
+    if strings:
+        place = np.array([s[0] for s in strings])
+        words = np.frombuffer(b"".join(s[2] + b"\0" * 6 for s in strings), dtype="<i8").reshape(-1, 7)
+        known = first_in_batch(place, words) < place
+        # Settled strings are dealt out by a key of their own.
+        keys = np.where(known, place * 31 + np.array([s[1] for s in strings]), (words * _BYTES[:7].view(np.int64)).sum(axis=1))
+        rows = rows + [(p, i, k, h, b"" if k else s) for (p, i, s), k, h in zip(strings, known.tolist(), keys.tolist(), strict=True)]
+    columns = zip(*rows, strict=True) if rows else [()] * 5
+    types = (pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["place", "start", "known", "key", "slice"])
+
+
+def run_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The slices of the `runs` of each text, in batches of about SLICES rows.
+
+    The more texts there are, the more runs are crowded, and each of those gives up to RUN rows
+    for one. So neither a batch of texts nor a long text is cut up as a whole.
+    """
+    rows, strings = [], []
+    for batch in batches:
+        for part in row_blocks(batch, "body"):
+            for place, body, runs in zip(part.column("place").to_pylist(), part.column("body").to_pylist(), part.column("runs"), strict=True):
+                listed = runs.values if runs.is_valid else ()
+                for begin in range(0, len(listed), SLICES):
+                    for r in listed.slice(begin, SLICES).to_pylist():
+                        at, count = r["start"], r["count"]
+                        if r["crowded"]:
+                            strings += [(place, i, body[i : i + LENGTH]) for i in range(at, at + count)]
+                        else:
+                            rows.append((place, at, False, r["gram"], body[at : at + count + LENGTH - 1]))
+                        if len(rows) + len(strings) >= SLICES:
+                            yield _slice_batch(rows, strings)
+                            rows, strings = [], []
+    yield _slice_batch(rows, strings)
+
+
 def _slices(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of the `wanted` runs, keyed so that equal strings meet.
 
     Runs go by their gram. Where a gram stands in very many different runs, each string
     goes by its own hash instead.
     """
-    fields = ["place", "start", "known", "key", "slice"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, strings = [], []
-            for place, body, runs in zip(batch.column("place").to_pylist(), batch.column("body").to_pylist(), batch.column("runs").to_pylist(), strict=True):
-                for r in runs or ():
-                    at, count = r["start"], r["count"]
-                    if r["crowded"]:
-                        strings += [(place, i, body[i : i + LENGTH]) for i in range(at, at + count)]
-                    else:
-                        rows.append((place, at, False, r["gram"], body[at : at + count + LENGTH - 1]))
-            if strings:
-                place = np.array([s[0] for s in strings])
-                words = np.frombuffer(b"".join(s[2] + b"\0" * 6 for s in strings), dtype="<i8").reshape(-1, 7)
-                known = first_in_batch(place, words) < place
-                # Settled strings are dealt out by a key of their own.
-                keys = np.where(known, place * 31 + np.array([s[1] for s in strings]), (words * _BYTES[:7].view(np.int64)).sum(axis=1))
-                rows += [(p, i, k, h, b"" if k else s) for (p, i, s), k, h in zip(strings, known.tolist(), keys.tolist(), strict=True)]
-            columns = zip(*rows, strict=True) if rows else [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.binary()), strict=True)], fields)
-
     listed = wanted.groupBy(F.col("place").alias("at")).agg(F.collect_list(F.struct("start", "count", "gram", "crowded")).alias("runs"))
     joined = texts.join(listed, F.col("place") == F.col("at"), "left").select("place", "body", "runs")
-    return joined.mapInArrow(run, "place long, start int, known boolean, key long, slice binary")
+    return joined.mapInArrow(run_slices, "place long, start int, known boolean, key long, slice binary")
 
 
 def earlier_factors(place: np.ndarray, slices: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +110,17 @@ def test_repeated_strings_match_brute_force(spark, crowded_runs):
         assert (got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) == (cut.sum(), (cut[1:] & ~cut[:-1]).sum(), kept)
 
 
+def test_many_crowded_runs_are_cut_up_in_small_batches():
+    # Made-up texts in which every run is crowded.
+    body, n = bytes(range(33, 123)) * 20, 200
+    runs = [[{"start": at, "count": 35, "gram": 1, "crowded": True} for at in range(0, 1700, 35)]] * n
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("count", pa.int32()), ("gram", pa.int64()), ("crowded", pa.bool_())]))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n), pa.int64()), pa.array([body] * n, pa.binary()), pa.array(runs, kind)], ["place", "body", "runs"])
+    sizes = [b.num_rows for b in suffixes.run_slices(iter([batch]))]
+    assert sum(sizes) == n * 35 * len(runs[0])
+    assert max(sizes) <= suffixes.SLICES + suffixes.RUN
+
+
 def test_a_string_of_very_many_documents_makes_no_large_group(spark):
     texts = spark.createDataFrame([(i, bytearray(b"x" * 25 + b"y" * 25)) for i in range(400)], "place long, body binary").repartition(2)
     wanted = texts.selectExpr("place", "0 AS start", "1 AS count", "7L AS gram", "true AS crowded")
