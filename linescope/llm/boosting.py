@@ -30,15 +30,19 @@ class Trees:
         return 1 / (1 + np.exp(-score))
 
 
-def fit_trees(rows: np.ndarray, labels: np.ndarray, rounds: int = 60, depth: int = 3, rate: float = 0.2, ridge: float = 1.0) -> Trees:
-    """Fit boosted trees by logistic loss; `rows` holds integers from 0 to BINS - 1."""
-    share = np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3)
+def fit_trees(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None, rounds: int = 60, depth: int = 3, rate: float = 0.2, ridge: float = 1.0) -> Trees:
+    """Fit boosted trees by logistic loss; `rows` holds integers from 0 to BINS - 1.
+
+    `weights` says how often each row counts; without it, once.
+    """
+    weights = np.ones(len(rows)) if weights is None else weights
+    share = np.clip(np.average(labels, weights=weights) if len(labels) else 0.0, 1e-3, 1 - 1e-3)
     start = float(np.log(share / (1 - share)))
     score = np.full(len(rows), start)
     inner, features, cuts, leaves = 2**depth - 1, [], [], []
     for _ in range(rounds):
         chance = 1 / (1 + np.exp(-score))
-        slope, bend = chance - labels, chance * (1 - chance)
+        slope, bend = weights * (chance - labels), weights * chance * (1 - chance)
         at = np.zeros(len(rows), dtype=np.int64)
         feature, cut = np.zeros(inner, dtype=np.int64), np.full(inner, BINS)
         for level in range(depth):

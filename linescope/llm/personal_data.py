@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -194,36 +195,44 @@ def _examples(text: str, turn: int) -> Iterator[tuple[list[int], bool]]:
             yield span_features(text, guess), False
 
 
-def fit_span_model(docs: DataFrame, sample_rows: int = 5000, precision: float = 0.95) -> SpanModel:
-    """Fit the trees on at most `sample_rows` documents, those of smallest hash.
+def fit_span_model(docs: DataFrame, precision: float = 0.95) -> SpanModel:
+    """Fit the trees on the examples of all documents.
 
     The fixed patterns give the labels: their spans are true, and so are the same spans
     rewritten in ways the patterns miss. Dates, times, codes and long numbers put in their place are
-    false, and so are dates, times, codes, versions and order numbers in the texts. A third of the examples is held back. Per kind, the
-    threshold is the least probability from which on `precision` of those are true.
+    false, and so are dates, times, codes, versions and order numbers in the texts. The examples of a
+    third of the documents are held back. Per kind, the threshold is the least probability from which
+    on `precision` of those are true.
+
+    Examples with equal features are counted together on the cluster. Features are a few small
+    numbers that describe a format, so the counts stay few however many documents there are.
     """
-    chosen = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toDF("sampled_id").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, *e) for i, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True) for e in _examples(t or "", i)]
-            ids, features, real = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(features, pa.list_(pa.int32())), pa.array(real, pa.bool_())], ["doc_id", "features", "real"])
-
-    sample = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("sampled_id")).select("doc_id", "text")
-    table = sample.mapInArrow(run, "doc_id long, features array<int>, real boolean").orderBy("doc_id", "features", "real").toPandas()
+            counts: Counter[tuple[bytes, bool, bool]] = Counter()
+            for part in row_blocks(batch, "text"):
+                for i, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    counts.update((bytes(features), real, (i or 0) % 3 == 0) for features, real in _examples(text or "", i or 0))
+            features, real, held = zip(*counts, strict=True) if counts else ((), (), ())
+            columns = (pa.array(features, pa.binary()), pa.array(real, pa.bool_()), pa.array(held, pa.bool_()), pa.array(counts.values(), pa.int64()))
+            yield pa.RecordBatch.from_arrays(list(columns), ["features", "real", "held", "times"])
+
+    keys = ["features", "real", "held"]
+    examples = docs.select("doc_id", "text").mapInArrow(run, "features binary, real boolean, held boolean, times long")
+    table = examples.groupBy(*keys).agg(F.sum("times").alias("times")).orderBy(*keys).toPandas()
     if table["real"].nunique() < 2:
         return SpanModel(fit_trees(np.zeros((0, 1), dtype=np.int64), np.zeros(0)), (2.0,) * len(KINDS))
-    rows, real = np.stack(table["features"].to_numpy()).astype(np.int64), table["real"].to_numpy(dtype=float)
-    held = table["doc_id"].to_numpy() % 3 == 0
-    trees = fit_trees(rows[~held], real[~held])
+    rows = np.frombuffer(b"".join(table["features"]), dtype=np.uint8).reshape(len(table), -1).astype(np.int64)
+    real, times, held = table["real"].to_numpy(dtype=float), table["times"].to_numpy(dtype=float), table["held"].to_numpy(dtype=bool)
+    trees = fit_trees(rows[~held], real[~held], times[~held])
     chances, thresholds = trees.probability(rows[held]), []
     for kind in range(len(KINDS)):
         own = rows[held][:, 0] == kind
         order = np.argsort(-chances[own], kind="stable")
-        ranked, sure = chances[own][order], real[held][own][order]
+        ranked, sure, often = chances[own][order], real[held][own][order], times[held][own][order]
         last = np.append(ranked[1:] != ranked[:-1], True) if len(ranked) else np.zeros(0, bool)
-        good = np.flatnonzero(last & (np.cumsum(sure) >= precision * np.arange(1, len(sure) + 1)))
+        good = np.flatnonzero(last & (np.cumsum(sure * often) >= precision * np.cumsum(often)))
         # Half-way to the next example; where none is below, an even chance is enough.
         low = ranked[good[-1] : good[-1] + 2].mean() if len(good) and good[-1] + 1 < len(ranked) else 0.5
         thresholds.append(max(0.5, float(low)) if len(good) else 2.0)

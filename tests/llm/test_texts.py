@@ -229,6 +229,13 @@ def test_common_national_numbers_are_found(spark):
     assert all(got[i] == [] for i in range(600, 701))
 
 
+def test_the_span_model_learns_from_every_document(spark):
+    # Made-up numbers; the only documents with examples are few among very many.
+    rows = spark.range(12000).selectExpr("id AS doc_id", "CASE WHEN id % 400 < 2 THEN concat('ask for +1 743 555 ', 1000 + id % 9000, ' today') ELSE 'nothing' END AS text")
+    whole, telling = (personal_data.fit_span_model(d) for d in (rows, rows.where("text <> 'nothing'")))
+    assert whole.thresholds == telling.thresholds and np.array_equal(whole.trees.leaves, telling.trees.leaves)
+
+
 def test_every_rewritten_form_is_a_candidate():
     # Made-up addresses and numbers.
     for kind, found in ((0, "jo.x@mail.example"), (1, "10.0.0.5"), (1, "192.168.100.200"), (2, "4111111111111111"), (2, "378282246310005"), (3, "+1 743 555 3824")):
