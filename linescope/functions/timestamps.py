@@ -3,7 +3,7 @@
 Logs write times in many layouts. The accepted layouts are tried in a fixed order and
 the first valid date-time wins, with year-day-month first, so `2024-03-04 10:00:00` is
 3 April while `2024-03-13 10:00:00` is 13 March. Everything is built from native
-expressions and `try_make_timestamp_ntz`, so no session time zone or daylight-saving
+expressions and casts to `timestamp_ntz`, so no session time zone or daylight-saving
 rule can shift a value.
 
 The ordered layouts (d, M, H, m, s accept one or two digits):
@@ -44,7 +44,7 @@ def is_missing_time(raw: Column) -> Column:
 
 
 def _normalized(raw: Column) -> Column:
-    return F.regexp_replace(strip_ws(raw), "/", "-")
+    return F.replace(strip_ws(raw), F.lit("/"), F.lit("-"))
 
 
 def _family(n: Column) -> Column:
@@ -57,47 +57,31 @@ def _family(n: Column) -> Column:
     )
 
 
-def _parts(n: Column) -> Column:
-    """The fields of the text in order; an AM/PM marker becomes a last field `a` or `p`."""
-    spaced = F.regexp_replace(n, "(?i)\\s*([ap])m$", " $1")
-    return F.split(F.lower(spaced), "[- :]")
-
-
-def _from_parts(family: Column, parts: Column) -> Column:
-    """The first valid reading of the parts, following the family's layout order."""
-    def at(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
-
-    n_parts = F.size(parts)
-    year_first = family == _F_YEAR_FIRST
-    year = F.when(year_first, at(0)).otherwise(at(2))
-    a = F.when(year_first, at(1)).otherwise(at(0))
-    b = F.when(year_first, at(2)).otherwise(at(1))
-    dated = family == _F_LAST_DATE
-    hour = F.when(dated, F.lit(0)).otherwise(at(3))
-    ampm = family == _F_LAST_AMPM
-    # 12 AM is hour 0, 12 PM is hour 12; a 12-hour clock only has hours 1 to 12.
-    hour = F.when(
-        ampm,
-        F.when((hour >= 1) & (hour <= 12), F.when(hour == 12, F.lit(0)).otherwise(hour)
-        + F.when(F.get(parts, 6) == "p", F.lit(12)).otherwise(F.lit(0))),
-    ).otherwise(hour)
-    minute = F.when(dated, F.lit(0)).otherwise(at(4))
-    second = F.when(dated | (n_parts == 5), F.lit(0)).otherwise(at(5))
-    # Layout order: day before month for year-first logs and for year-last logs with
-    # seconds; month before day for year-last logs without seconds, with AM/PM, and
-    # for bare dates.
-    day_first = year_first | ((family == _F_LAST_TIME) & (n_parts == 6))
-    first_month = F.when(day_first, b).otherwise(a)
-    first_day = F.when(day_first, a).otherwise(b)
-    ok = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(
-        ok,
-        F.coalesce(
-            F.try_make_timestamp_ntz(year, first_month, first_day, hour, minute, second),
-            F.try_make_timestamp_ntz(year, first_day, first_month, hour, minute, second),
-        ),
-    )
+def _full_day(n: Column, family: Column) -> Column:
+    """The text with its hour on a 24-hour clock: 12 AM is hour 0, 12 PM is hour 12."""
+    hour = F.regexp_extract(n, r" (\d+):", 1).try_cast("int")
+    later = F.when(n.rlike("[Pp][Mm]$"), 12).otherwise(0)
+    clock = F.when(hour.between(1, 12), hour % 12 + later).cast("string")
+    written = F.concat(F.substring_index(n, " ", 1), F.lit(" "), clock, F.regexp_extract(n, r":\d+:\d+", 0))
+    return F.when(family == _F_LAST_AMPM, written).otherwise(n)
+
+
+def _as_written(n: Column, family: Column) -> Column:
+    """The first valid reading of text of a known family, following the family's layout order.
+
+    The date is put in year-month-day order as text, once for each of its two readings, and
+    Spark's own cast then judges it. That keeps the generated code small and fast.
+    """
+    def dated(order: str) -> Column:
+        return F.regexp_replace(n, r"^(\d+)-(\d+)-(\d+)", order)
+
+    # Day before month for year-first logs and for year-last logs with seconds; month before
+    # day for year-last logs without seconds, with AM/PM, and for bare dates.
+    year_first, day_first = family == _F_YEAR_FIRST, (family == _F_LAST_TIME) & n.rlike(":.*:")
+    first = F.when(year_first, dated("$1-$3-$2")).when(day_first, dated("$3-$2-$1")).otherwise(dated("$3-$1-$2"))
+    second = F.when(year_first, n).when(day_first, dated("$3-$1-$2")).otherwise(dated("$3-$2-$1"))
+    iso = F.when(family == _F_ISO, n.try_cast("timestamp_ntz"))
+    return iso.when(family.isNotNull(), F.coalesce(first.try_cast("timestamp_ntz"), second.try_cast("timestamp_ntz")))
 
 
 def parse_timestamp(raw: Column) -> Column:
@@ -107,35 +91,25 @@ def parse_timestamp(raw: Column) -> Column:
     """
     n = _normalized(raw)
     family = _family(n)
-    parsed = F.when(family == _F_ISO, n.try_cast("timestamp_ntz")).when(
-        family.isNotNull(), _from_parts(family, _parts(n))
-    )
-    return F.when(~is_missing_time(raw), parsed)
-
+    return _as_written(_full_day(n, family), family)
 
 
 def with_timestamp(df, raw: str, out: str):
     """Add column `out`, the parsed timestamp of text column `raw`.
 
-    The normalised text, its shape family and its numeric parts are separate
-    projections so that each is computed once per row and the generated code stays
-    small.
+    The normalised text, its shape family and its 24-hour form are separate projections so
+    that each is computed once per row. Text that stands for a missing time has no family,
+    so it gives null.
     """
-    keep = df.columns
     step = df.select("*", _normalized(F.col(raw)).alias("_tsn"))
     step = step.select("*", _family(F.col("_tsn")).alias("_tsf"))
-    step = step.select(
-        "*", F.when(F.col("_tsf").between(1, 4), _parts(F.col("_tsn"))).alias("_tsp")
-    )
-    parsed = F.when(F.col("_tsf") == _F_ISO, F.col("_tsn").try_cast("timestamp_ntz")).when(
-        F.col("_tsf").isNotNull(), _from_parts(F.col("_tsf"), F.col("_tsp"))
-    )
-    return step.select(*keep, F.when(~is_missing_time(F.col(raw)), parsed).alias(out))
+    step = step.select("*", _full_day(F.col("_tsn"), F.col("_tsf")).alias("_tsc"))
+    return step.select(*df.columns, _as_written(F.col("_tsc"), F.col("_tsf")).alias(out))
 
 
 def is_violation(raw: Column, ts: Column) -> Column:
     """A present timestamp cell that matches no accepted layout."""
-    return ~is_missing_time(raw) & ts.isNull()
+    return ts.isNull() & ~is_missing_time(raw)
 
 
 def production_date(ts: Column) -> Column:

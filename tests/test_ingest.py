@@ -112,3 +112,8 @@ def test_arrival_latency_follows_the_last_accepted_day(spark):
     )
     got = {r.archive: (r.last_production_date, r.delay_seconds) for r in reports.archive_arrival_latency(files, verdicts).collect()}
     assert got == {"a": (dt.date(2024, 1, 2), 3600.0), "b": (None, None)}
+
+
+def test_readings_parse_each_line_once(spark, sf001):
+    plan = LinePipeline(spark, sf001).readings._jdf.queryExecution().optimizedPlan().toString()
+    assert "cells" not in plan and "RLIKE" not in plan
