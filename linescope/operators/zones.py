@@ -32,10 +32,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linescope.functions.timestamps import from_micros, micros
-from linescope.session import reliable_checkpoint, stored
+from linescope.session import reliable_checkpoint, stored, task_count
 
 ATTRIBUTES = ("int_diameter", "operator", "compound", "thickness")
 FLAG_NAMES = ("dia_changed", "op_changed", "cmp_changed", "thk_changed")
+# Readings that one task puts in order: its memory stays the same however many there are.
+TASK_READINGS = 250_000
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,7 @@ def chunk_scan(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> Data
     microseconds) to the previous reading of the same subset within the same local
     run: `gap_run` (running readings), `gap_rpm` (same whole RPM) and `gap_speed`
     (same whole RPM and speed). Gaps across chunk edges are stitched later.
+    The readings are counted first, as the number of tasks follows from that.
     """
     r = readings.filter(F.col("int_diameter").isNotNull()).select(
         "file_id", "machine", "row_no", "ts", "speed", "screw_rpm", "diameter",
@@ -80,6 +83,7 @@ def chunk_scan(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> Data
     r = r.withColumn("ts_us", ts_us).withColumn(
         "chunk", F.floor(F.col("ts_us") / F.lit(params.chunk_seconds * 1_000_000)).cast("long")
     )
+    r = r.repartition(task_count(readings, TASK_READINGS), "file_id", "chunk")
     wc = Window.partitionBy("file_id", "chunk").orderBy("ts", "row_no")
     first = F.lag("row_no").over(wc).isNull()
     flags = [
@@ -407,7 +411,7 @@ def dropped_zones(measures: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> D
 def zoned_readings(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> tuple[DataFrame, ZoneStats]:
     """Every reading with a diameter, with `seq`, the four change flags and `zone_id`."""
     scan = chunk_scan(readings, params)
-    st = zone_stats(readings, params)
+    st = scan_stats(scan, params)
     g = st.groups.select(
         "file_id", "chunk", "lzone", "zone_id", "chunk_base",
         *[F.col(f"e_{f}") for f in FLAG_NAMES],

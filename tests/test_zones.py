@@ -188,3 +188,9 @@ def test_settings_that_never_repeat_give_a_zone_per_reading(spark):
     for chunk in (3600, 120):
         stats = zones.zone_stats(df, zones.ZoneParams(chunk_seconds=chunk))
         assert sorted(r.zone_id for r in stats.zones.collect()) == list(range(1, 501))
+
+
+def test_no_task_orders_more_readings_as_logs_grow(spark, sf001, monkeypatch):
+    monkeypatch.setattr(zones, "TASK_READINGS", 1000)
+    readings = LinePipeline(spark, sf001).readings
+    assert zones.chunk_scan(readings).rdd.getNumPartitions() >= readings.count() / 1000
