@@ -17,9 +17,9 @@ Scale design. One log can hold a large share of all lines (a one-second log runn
 for months), so no step may gather a whole file into one task. Each file is cut into
 time chunks of `chunk_seconds`; the ordered work (change flags, local runs, gaps) runs
 as windows over `(file_id, chunk)` after one shuffle of the readings. Each chunk then
-collapses to one row per local run, carrying a small list of (RPM, speed) cells with
-their counts, first and last times and within-chunk gap sums. Chunk edges are
-stitched by windows over that summary, which has a handful of rows per chunk: runs
+collapses to its stretches of readings at one level and then to one row per local run,
+carrying a small list of (RPM, speed) cells with their counts, first and last times and
+within-chunk gap sums. Chunk edges are stitched by windows over that summary, which has a handful of rows per chunk: runs
 that continue across an edge get one zone number, and the gap across the edge is
 added where it belongs. No step after the first shuffle touches row-level data.
 """
@@ -28,11 +28,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linescope.functions.timestamps import from_micros, micros
-from linescope.session import reliable_checkpoint, stored, task_count
+from linescope.session import stored, task_count
 
 ATTRIBUTES = ("int_diameter", "operator", "compound", "thickness")
 FLAG_NAMES = ("dia_changed", "op_changed", "cmp_changed", "thk_changed")
@@ -66,87 +66,101 @@ def is_running() -> Column:
 
 
 def chunk_scan(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> DataFrame:
-    """Row-level ordered work inside each (file, time chunk).
+    """Row-level ordered work inside each (file, time chunk), all in a single sort.
 
-    Adds `chunk`, `lseq` (1-based position in the chunk), local change flags,
-    `lzone` (0-based run number within the chunk), `running` and the gaps (in
-    microseconds) to the previous reading of the same subset within the same local
-    run: `gap_run` (running readings), `gap_rpm` (same whole RPM) and `gap_speed`
-    (same whole RPM and speed). Gaps across chunk edges are stitched later.
+    Adds `chunk`, `lseq` (1-based position in the chunk), local change flags, `lzone` (0-based
+    run number within the chunk) and `running`. A *stretch* is a piece of a run whose readings are all
+    idle, or all running at one whole RPM and speed (`rk`, `sk`), with no gap above the cap. `opens`
+    marks its first reading, `last` the last one of the chunk, and `prev_us` is the time of the reading before.
     The readings are counted first, as the number of tasks follows from that.
     """
     r = readings.filter(F.col("int_diameter").isNotNull()).select(
         "file_id", "machine", "row_no", "ts", "speed", "screw_rpm", "diameter",
         "int_diameter", "int_speed", "int_rpm", "operator", "compound", "thickness",
+        micros(F.col("ts")).alias("ts_us"), is_running().alias("running"),
     )
-    ts_us = micros(F.col("ts"))
-    r = r.withColumn("ts_us", ts_us).withColumn(
-        "chunk", F.floor(F.col("ts_us") / F.lit(params.chunk_seconds * 1_000_000)).cast("long")
-    )
+    r = r.withColumn("chunk", F.floor(F.col("ts_us") / F.lit(params.chunk_seconds * 1_000_000)).cast("long"))
     r = r.repartition(task_count(readings, TASK_READINGS), "file_id", "chunk")
-    wc = Window.partitionBy("file_id", "chunk").orderBy("ts", "row_no")
-    first = F.lag("row_no").over(wc).isNull()
-    flags = [
-        F.when(first, F.lit(False)).otherwise(_differs(F.col(a), F.lag(a).over(wc))).alias(f"l_{f}")
-        for a, f in zip(ATTRIBUTES, FLAG_NAMES)
-    ]
-    r = r.select("*", *flags, is_running().alias("running"), F.row_number().over(wc).alias("lseq"))
+    r = r.select(
+        "*", F.when(F.col("running"), F.col("int_rpm")).alias("rk"), F.when(F.col("running"), F.col("int_speed")).alias("sk")
+    )
+    wc = Window.partitionBy("file_id", "chunk").orderBy("ts_us", "row_no")
+    same_level = F.lit(True)
+    for c in ("running", "rk", "sk"):
+        same_level = same_level & F.col(c).eqNullSafe(F.lag(c).over(wc))
+    r = r.select(
+        "*", F.row_number().over(wc).alias("lseq"), F.lag("ts_us").over(wc).alias("prev_us"),
+        F.lead("ts_us").over(wc).isNull().alias("last"), same_level.alias("same_level"),
+        *[
+            ((F.row_number().over(wc) > 1) & _differs(F.col(a), F.lag(a).over(wc))).alias(f"l_{f}")
+            for a, f in zip(ATTRIBUTES, FLAG_NAMES)
+        ],
+    )
     local_changed = F.col("l_dia_changed") | F.col("l_op_changed") | F.col("l_cmp_changed") | F.col("l_thk_changed")
+    near = F.col("ts_us") - F.col("prev_us") <= int(params.gap_cap_seconds * 1_000_000)
     r = r.withColumn("local_changed", local_changed).withColumn(
-        "lzone",
-        F.sum(F.col("local_changed").cast("long")).over(wc.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    before = wc.rowsBetween(Window.unboundedPreceding, -1)
-    run_us = F.when(F.col("running"), F.col("ts_us"))
-    r = r.withColumn("prev_run_us", F.max(run_us).over(before)).withColumn(
-        "prev_run_lzone", F.max(F.when(F.col("running"), F.col("lzone"))).over(before)
+        "opens", (F.col("lseq") == 1) | F.col("local_changed") | ~F.col("same_level") | ~near
     )
-    r = r.withColumn(
-        "gap_run",
-        F.when(
-            F.col("running") & (F.col("prev_run_lzone") == F.col("lzone")),
-            F.col("ts_us") - F.col("prev_run_us"),
-        ),
+    return r.drop("same_level").withColumn("lzone", _runs_so_far(wc))
+
+
+def _runs_so_far(w: WindowSpec) -> Column:
+    return F.sum(F.col("local_changed").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _stretches(scan: DataFrame) -> DataFrame:
+    """One row per stretch: its first reading with `n` readings from `tmin` to `tmax`.
+
+    Only readings that open a stretch, and the last one of each chunk, take part. Where the
+    next one opens a stretch, this stretch ended a reading earlier.
+    """
+    w = Window.partitionBy("file_id", "chunk").orderBy("lseq")
+    edges = scan.filter(F.col("opens") | F.col("last"))
+    ends = F.struct(
+        (F.col("lseq") - F.col("opens").cast("int")).alias("lseq"),
+        F.when(F.col("opens"), F.col("prev_us")).otherwise(F.col("ts_us")).alias("at"),
     )
-    wr = (
-        Window.partitionBy("file_id", "chunk", "lzone", "int_rpm")
-        .orderBy("ts", "row_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.select(
+        "file_id", "chunk", "machine", *ATTRIBUTES, "running", "rk", "sk", "lseq", "opens", F.col("ts_us").alias("tmin"),
+        _runs_so_far(w).alias("lzone"), F.lead(ends).over(w).alias("end"),
     )
-    r = r.withColumn("gap_rpm", F.when(F.col("running"), F.col("ts_us") - F.max(run_us).over(wr)))
-    ws = (
-        Window.partitionBy("file_id", "chunk", "lzone", "int_rpm", "int_speed")
-        .orderBy("ts", "row_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    return edges.filter("opens").select(
+        *[c for c in edges.columns if c not in ("opens", "end")],
+        (F.coalesce(F.col("end.lseq"), F.col("lseq")) - F.col("lseq") + 1).cast("long").alias("n"),
+        F.coalesce(F.col("end.at"), F.col("tmin")).alias("tmax"),
     )
-    return r.withColumn("gap_speed", F.when(F.col("running"), F.col("ts_us") - F.max(run_us).over(ws)))
 
 
 def run_groups(scan: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> DataFrame:
     """Collapse the scan to one row per (file, chunk, local run), numbered into zones.
 
-    Both aggregations keep the `(file_id, chunk)` partitioning of the scan, so they add
-    no shuffle. The numbering is a running sum over the file's runs in order, a window
-    over this small table.
+    Readings collapse to stretches first. The time since the previous reading of a subset (running,
+    same whole RPM, same whole RPM and speed) differs from the time since the previous reading only where a
+    stretch begins, so the windows per subset see one row per stretch. All steps keep the `(file_id, chunk)`
+    partitioning of the scan, so they add no shuffle. The numbering is a running sum over the file's
+    runs in order, a window over this small table.
     """
     cap_us = int(params.gap_cap_seconds * 1_000_000)
-    rk = F.when(F.col("running"), F.col("int_rpm"))
-    sk = F.when(F.col("running"), F.col("int_speed"))
     # The zone attributes and the machine are constant within a local run, so they
     # ride along as grouping keys (hash aggregation) rather than as string aggregates.
-    attrs = ["machine", *ATTRIBUTES]
-    cells = scan.groupBy(
-        "file_id", "chunk", "lzone", *attrs, "running", rk.alias("rk"), sk.alias("sk")
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("ts_us").alias("tmin"),
-        F.max("ts_us").alias("tmax"),
-        F.sum(_capped(F.col("gap_run"), cap_us)).alias("g_run"),
-        F.sum(_capped(F.col("gap_rpm"), cap_us)).alias("g_rpm"),
-        F.sum(_capped(F.col("gap_speed"), cap_us)).alias("g_speed"),
+    run_keys = ["file_id", "chunk", "lzone", "machine", *ATTRIBUTES]
+    level = ["running", "rk", "sk"]
+
+    def gaps(*subset: str) -> Column:
+        """Gaps within the stretch and to the one before it in the same subset of its run."""
+        w = Window.partitionBy("file_id", "chunk", "lzone", *subset).orderBy("lseq")
+        edge = _capped(F.col("tmin") - F.lag("tmax").over(w), cap_us)
+        return F.col("tmax") - F.col("tmin") + F.coalesce(edge, F.lit(0))
+
+    stretches = _stretches(scan).select(
+        "*", gaps("running").alias("g_run"), gaps("running", "rk").alias("g_rpm"), gaps(*level).alias("g_speed")
+    )
+    cells = stretches.groupBy(*run_keys, *level).agg(
+        F.sum("n").alias("n"), F.min("tmin").alias("tmin"), F.max("tmax").alias("tmax"),
+        *[F.sum(g).alias(g) for g in ("g_run", "g_rpm", "g_speed")],
     )
     run = F.col("running")
-    groups = cells.groupBy("file_id", "chunk", "lzone", *attrs).agg(
+    groups = cells.groupBy(*run_keys).agg(
         F.sum("n").alias("n_rows"),
         F.min("tmin").alias("tmin"),
         F.max("tmax").alias("tmax"),
@@ -248,10 +262,9 @@ def zone_stats(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> Zone
 def scan_stats(scan: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> ZoneStats:
     """The same from readings that `chunk_scan` has gone through."""
     cap_us = int(params.gap_cap_seconds * 1_000_000)
-    # The run summary feeds several per-zone branches. It is checkpointed to the
-    # cluster's checkpoint folder so the row-level pass runs once and a lost executor
-    # never forces a recompute from the raw lines; it is small (a few rows per chunk).
-    groups = reliable_checkpoint(run_groups(scan, params))
+    # The run summary feeds several per-zone branches. It is written, so that the row-level
+    # pass runs once and each branch reads only its columns; it is small (a few rows per chunk).
+    groups = stored(run_groups(scan, params), "zone-runs")
 
     run_chunks = _stitched(
         groups.filter(F.col("n_run") > 0).select(
@@ -409,8 +422,11 @@ def dropped_zones(measures: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> D
 
 
 def zoned_readings(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) -> tuple[DataFrame, ZoneStats]:
-    """Every reading with a diameter, with `seq`, the four change flags and `zone_id`."""
-    scan = chunk_scan(readings, params)
+    """Every reading with a diameter, with `seq`, the four change flags and `zone_id`.
+
+    The readings are put in order and written once, for the zones and for the rows alike.
+    """
+    scan = stored(chunk_scan(readings, params), "scanned-readings")
     st = scan_stats(scan, params)
     g = st.groups.select(
         "file_id", "chunk", "lzone", "zone_id", "chunk_base",
@@ -465,16 +481,19 @@ def subset_readings(readings: DataFrame, params: ZoneParams = DEFAULT_PARAMS) ->
     rows = scan.filter("running").join(runs, ["file_id", "chunk", "lzone"])
     in_rpm = F.col("int_rpm") == F.col("dominant_rpm")
     in_speed = in_rpm & (F.col("int_speed") == F.col("dominant_speed"))
+    before_it = Window.partitionBy("file_id", "chunk", "lzone").orderBy("lseq").rowsBetween(Window.unboundedPreceding, -1)
 
-    def seconds(local: str, prev: str) -> Column:
-        return (F.coalesce(F.col(local), F.col("ts_us") - F.col(prev)) / F.lit(1_000_000.0)).cast("double")
+    def seconds(member: Column, prev: str) -> Column:
+        """Time since the last reading before this one that is a `member`, in this chunk or an earlier one."""
+        last = F.coalesce(F.max(F.when(member, F.col("ts_us"))).over(before_it), F.col(prev))
+        return F.when(member, ((F.col("ts_us") - last) / F.lit(1_000_000.0)).cast("double"))
 
     rows = rows.select(
         *keys, "row_no", (F.col("chunk_base") + F.col("lseq")).cast("long").alias("seq"), "ts", "diameter", "screw_rpm", "speed", "int_rpm", "int_speed",
         in_rpm.alias("in_rpm"), in_speed.alias("in_speed"),
-        seconds("gap_run", "run_prev").alias("running_gap_s"),
-        F.when(in_rpm, seconds("gap_rpm", "rpm_prev")).alias("rpm_gap_s"),
-        F.when(in_speed, seconds("gap_speed", "speed_prev")).alias("speed_gap_s"),
+        seconds(F.lit(True), "run_prev").alias("running_gap_s"),
+        seconds(in_rpm, "rpm_prev").alias("rpm_gap_s"),
+        seconds(in_speed, "speed_prev").alias("speed_gap_s"),
     )
     return SubsetReadings(rows, measures)
 

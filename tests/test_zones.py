@@ -194,3 +194,18 @@ def test_no_task_orders_more_readings_as_logs_grow(spark, sf001, monkeypatch):
     monkeypatch.setattr(zones, "TASK_READINGS", 1000)
     readings = LinePipeline(spark, sf001).readings
     assert zones.chunk_scan(readings).rdd.getNumPartitions() >= readings.count() / 1000
+
+
+def test_readings_are_sorted_once_and_steady_ones_collapse(spark):
+    rows = [(i * 10, {"rpm": 70.6 if i < 200 else 75.0}) for i in range(350)]
+    scan = zones.chunk_scan(readings(spark, rows))
+    assert scan._jdf.queryExecution().sparkPlan().toString().count("Window [") <= 2
+    assert [(r.n, r.rk) for r in zones._stretches(scan).orderBy("chunk", "lseq").collect()] == [(200, 70), (150, 75)]
+
+
+def test_change_flags_write_the_ordered_readings_once(spark, monkeypatch):
+    written = []
+    keep = zones.stored
+    monkeypatch.setattr(zones, "stored", lambda df, purpose: written.append(purpose) or keep(df, purpose))
+    rows, _ = zones.zoned_readings(readings(spark, evenly(30)))
+    assert rows.count() == 30 and written.count("scanned-readings") == 1
