@@ -171,13 +171,9 @@ def parse_lines(log_files: DataFrame, log_rows: DataFrame) -> Ingest:
         "file_id", "row_no", "machine", "header_ok",
         *[cell(c).alias(c) for c in RAW_COLUMNS],
     )
-    # One expression reads all measures. Written out for each, the generated code would exceed
-    # what the JVM compiles, and every line would run through its interpreter.
     measures = ("speed", "screw_rpm", "thickness", "diameter")
-    typed = (
-        timestamps.with_timestamp(raw, "ts_raw", "ts")
-        .withColumn("numbers", F.transform(F.array(*[f"{m}_raw" for m in measures]), numbers.to_number))
-        .select("*", *[F.get("numbers", F.lit(i)).alias(m) for i, m in enumerate(measures)])
+    typed = timestamps.with_timestamp(raw, "ts_raw", "ts").select(
+        "*", *[numbers.read_number(F.col(f"{m}_raw")).alias(m) for m in measures]
     )
     parsed = F.struct(
         "ts", "speed", "screw_rpm", "thickness", "diameter",

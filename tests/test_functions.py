@@ -77,6 +77,13 @@ def test_numbers(spark):
     assert got == [100.0, 12.5, None, None, None, None, None, -3.0, float("inf"), float("-inf"), None, None, 0.5, None]
 
 
+def test_plain_numbers_read_like_all_others(spark):
+    values = ["12.5", "-3", "+.5e3", "5.", "0x1p3", "-0X1P3", "12d", "1f", " 5", "5 ", "5\t", "NaN", "+nan", "-inf", "Infinity", "1e5", "5-", ",5", "/5", "", "NA", None]
+    got = _eval(spark, values, numbers.read_number)
+    assert got == _eval(spark, values, numbers.to_number)
+    assert got[:6] == [12.5, -3.0, 500.0, 5.0, None, None]
+
+
 def test_truncate(spark):
     got = _eval(spark, [10.9, -1.7, 0.5, None], numbers.truncate, "double")
     assert got == [10, -1, 0, None]

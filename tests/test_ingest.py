@@ -117,3 +117,14 @@ def test_arrival_latency_follows_the_last_accepted_day(spark):
 def test_readings_parse_each_line_once(spark, sf001):
     plan = LinePipeline(spark, sf001).readings._jdf.queryExecution().optimizedPlan().toString()
     assert "cells" not in plan and "RLIKE" not in plan
+
+
+def test_lines_in_several_files_are_parsed_where_they_are_read(spark, tmp_path):
+    files = spark.createDataFrame([(1, "a.zip", "p - M1.csv", 0, False, 10, T, None, HEADER, T)], FILES_SCHEMA)
+    cells = F.array(*[F.lit(c) for c in ("2024-13-03 10:00:00", "5", "6.5", "PVC", "1", "N/A", "OP-1")])
+    path = str(tmp_path / "log_rows")
+    spark.range(90).select(F.lit(1).cast("long").alias("file_id"), F.col("id").alias("row_no"), cells.alias("cells")).repartition(9).write.parquet(path)
+    p = LinePipeline(spark, log_files=files, log_rows=spark.read.parquet(path))
+    assert "RoundRobinPartitioning" not in p.ingest.lines._jdf.queryExecution().toString()
+    assert p.readings.count() == 90
+    assert p.readings.select("speed", "screw_rpm", "diameter").distinct().collect() == [(5.0, 6.5, None)]
