@@ -33,6 +33,9 @@ _YEAR_LAST_AMPM = r"^\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{1,2}:\d{1,2} ?[AaPp][Mm]$"
 _YEAR_LAST_DATE = r"^\d{1,2}-\d{1,2}-\d{4}$"
 _ISO = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
 
+# The layout of most logs, written in full. Such text needs neither stripping nor a family.
+_USUAL = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+
 # Family codes.
 _F_YEAR_FIRST, _F_LAST_TIME, _F_LAST_AMPM, _F_LAST_DATE, _F_ISO = 1, 2, 3, 4, 5
 
@@ -99,12 +102,20 @@ def with_timestamp(df, raw: str, out: str):
 
     The normalised text, its shape family and its 24-hour form are separate projections so
     that each is computed once per row. Text that stands for a missing time has no family,
-    so it gives null.
+    so it gives null. Text in the usual layout skips these steps: its day and month change
+    places by position, and it is read as written only if that gives no date.
     """
-    step = df.select("*", _normalized(F.col(raw)).alias("_tsn"))
+    text, swapped = F.col(raw), F.col("_tsu")
+    day_first = F.concat(
+        F.substring(text, 1, 5), F.substring(text, 9, 2), F.lit("-"), F.substring(text, 6, 2), F.substring(text, 11, 9)
+    )
+    step = df.select("*", F.when(text.rlike(_USUAL), day_first).alias("_tsu"))
+    step = step.select("*", F.when(swapped.isNull(), _normalized(text)).alias("_tsn"))
     step = step.select("*", _family(F.col("_tsn")).alias("_tsf"))
     step = step.select("*", _full_day(F.col("_tsn"), F.col("_tsf")).alias("_tsc"))
-    return step.select(*df.columns, _as_written(F.col("_tsc"), F.col("_tsf")).alias(out))
+    usual = F.coalesce(swapped.try_cast("timestamp_ntz"), text.try_cast("timestamp_ntz"))
+    other = _as_written(F.col("_tsc"), F.col("_tsf"))
+    return step.select(*df.columns, F.when(swapped.isNotNull(), usual).otherwise(other).alias(out))
 
 
 def is_violation(raw: Column, ts: Column) -> Column:

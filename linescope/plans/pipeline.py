@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linescope.functions.timestamps import production_date
 from linescope.operators import clean, ingest, reports, targets, zones
-from linescope.session import SCAN_BYTES, SMALL_SCAN, setting, stored
+from linescope.session import COMPILED_METHOD, METHOD_BYTES, SCAN_BYTES, SMALL_SCAN, setting, stored
 from linescope.sources import tables
 
 ZONE_TABLE_COLUMNS = (
@@ -79,7 +79,7 @@ class LinePipeline:
     def parsed(self) -> ingest.Ingest:
         """The same ingest with its parsed lines written; parsing is most of the work on a line."""
         lines = self.ingest.lines.select(*ingest.PARSED_COLUMNS)
-        with setting(self.spark, SCAN_BYTES, SMALL_SCAN):
+        with setting(self.spark, SCAN_BYTES, SMALL_SCAN), setting(self.spark, METHOD_BYTES, COMPILED_METHOD):
             return replace(self.ingest, lines=stored(lines, "parsed-lines"))
 
     def store_verdicts(self) -> None:

@@ -56,6 +56,20 @@ def test_with_timestamp_matches_column_form(spark):
     assert got == [c[1] for c in TIMESTAMP_CASES]
 
 
+def test_usual_layout_is_read_like_any_other(spark):
+    # Made-up texts in the usual layout, or one character away from it.
+    values = [
+        "2023-08-07 13:56:29", "2023-08-17 13:56:29", "2023-17-08 13:56:29", "2023-17-18 13:56:29", "2023-08-07 13:56:29\n",
+        "2023-08-17 13:56:29\u2028", "2023-08-07 13:56:2Z", "2023-08-07T13:56:29", "2023-08-07 1:56:2.9", "20231-8-07 13:56:29",
+        "2023/08/07 13:56:29", "2023-08-07 25:56:29", "0000-01-02 00:00:00x",
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    both = timestamps.with_timestamp(df, "v", "ts").select("ts", timestamps.parse_timestamp(F.col("v")))
+    rows = both.collect()
+    assert [r[0] for r in rows] == [r[1] for r in rows]
+    assert [r[0] for r in rows[:3]] == [dt.datetime(2023, 7, 8, 13, 56, 29)] + [dt.datetime(2023, 8, 17, 13, 56, 29)] * 2
+
+
 def test_violations_skip_missing(spark):
     values = ["soon", "", " ", "nan", "NaT", "NA", None, "2024-01-02 10:00:00"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
